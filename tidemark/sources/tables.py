@@ -8,6 +8,7 @@ cluster is shared storage.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,14 +46,20 @@ def read_web_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the session names for checkpoints.
 
-    Read from ``spark.checkpoint.dir`` or the context's checkpoint directory;
-    a missing setting is an error, since results must survive executor loss.
+    Read from ``spark.checkpoint.dir`` or the context's checkpoint directory.
+    A single-machine ``local`` session without the setting gets a fresh
+    folder of its own; on a cluster a missing setting is an error, since
+    results must survive executor loss and a machine-local folder would not.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs that write")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs that write")
+        root = tempfile.mkdtemp(prefix="tidemark-")
+        spark.sparkContext.setCheckpointDir(root)
+        root = spark.sparkContext.getCheckpointDir() or root
     return root.rstrip("/")
 
 
