@@ -1,81 +1,141 @@
-"""Stream refresh of the day tables from the landed event log.
-
-``DayRefresher`` is the ``foreachBatch`` sink of the event stream. For each
-micro-batch it
-
-1. appends the rows to the event log under (day, batch), replacing a replay
-   of the same batch;
-2. finds the UTC days the batch touches, late days included;
-3. recomputes the chosen tables for exactly those days from the log, reading
-   only those day folders, and replaces their partitions.
-
-Days the batch does not touch are not read or written. The tables are pure
-functions of the log, so replaying a batch changes nothing. No row is
-dropped for lateness: an event forty days late refreshes its own day.
+"""Incremental stream refresh of the day tables.
+
+``DayRefresher`` is the ``foreachBatch`` sink of the event stream. It keeps
+each table as the sum of per-batch partial aggregates, so a trigger costs
+in proportion to its own rows and to the days it touches, never to the
+whole event log:
+
+1. the batch's rows are reduced to one partial row per table key (day,
+   day and hour, or day and page): page views and the sum and count of
+   known dwell times;
+2. distinct users are counted exactly through a "seen" table of
+   (key, user) pairs: a pair is new when no other batch has written it,
+   and each partial row carries its number of new pairs;
+3. both are written under (day, batch) with dynamic partition overwrite,
+   so a replayed batch replaces its own output;
+4. the table rows of every touched day, late days included, are re-summed
+   from the partials of those days and their partitions replaced.
+
+Days the batch does not touch are neither read nor written, and no row is
+dropped for lateness: an event forty days late updates its own day.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidemark.functions.time import utc_day
-from tidemark.operators import traffic as T
+from tidemark.functions.rates import floor_mean
+from tidemark.functions.time import usable_time, utc_day, utc_hour
 from tidemark.sources import store
-from tidemark.sources.tables import WEB_EVENT_FIELDS, ensure_checkpoint_dir
-from tidemark.streaming.sinks import write_batch
-
-# Result tables a refresher can keep, each a function of the event rows.
-BUILDERS: dict[str, Callable[[DataFrame], DataFrame]] = {
-    "daily_stats": T.daily_stats,
-    "hourly_stats": T.hourly_stats,
-    "page_stats": T.page_stats,
+from tidemark.sources.tables import ensure_checkpoint_dir
+from tidemark.streaming.sinks import BATCH_COL, write_batch
+
+
+@dataclass(frozen=True)
+class Grain:
+    """How one result table is keyed and which rows and users it counts."""
+
+    keys: tuple[str, ...]
+    needs: str  # column that must be non-null besides a usable time
+    users: str  # output name of the distinct-user count
+    columns: tuple[str, ...]
+
+
+GRAINS: dict[str, Grain] = {
+    "daily_stats": Grain(("day",), "user_id", "uv", ("day", "pv", "uv", "avg_duration", "total_events")),
+    "hourly_stats": Grain(("day", "hour"), "user_id", "uv", ("day", "hour", "pv", "uv", "total_events")),
+    "page_stats": Grain(("day", "page_url"), "page_url", "unique_users", ("day", "page_url", "pv", "avg_duration", "unique_users")),
 }
 
 
-def log_days(spark, log_path: str, days: Sequence) -> DataFrame:
-    """The logged events of the given days, listing only those day folders."""
-    paths = [f"{log_path}/day={d.isoformat()}" for d in days]
-    present = [p for p in paths if store.path_exists(spark, p)]
+def _keyed(batch: DataFrame, grain: Grain) -> DataFrame:
+    rows = batch.where(F.col(grain.needs).isNotNull() & usable_time("ts_ms"))
+    cols: list[Column] = [utc_day("ts_ms").alias("day")]
+    if "hour" in grain.keys:
+        cols.append(utc_hour("ts_ms").alias("hour"))
+    if "page_url" in grain.keys:
+        cols.append(F.col("page_url"))
+    return rows.select(*cols, "user_id", "duration_ms")
+
+
+def _read_days(spark, path: str, days: Sequence, batch_id: int | None = None) -> DataFrame | None:
+    """Rows of the given day folders of a (day, batch) table, without ``batch_id``'s own rows."""
+    present = [p for p in (f"{path}/day={d.isoformat()}" for d in days) if store.path_exists(spark, p)]
     if not present:
-        return spark.createDataFrame([], spark.read.parquet(log_path).schema)
-    return spark.read.option("basePath", log_path).parquet(*present)
+        return None
+    df = spark.read.option("basePath", path).parquet(*present)
+    if batch_id is not None:
+        df = df.where(F.col(BATCH_COL) != F.lit(int(batch_id)))
+    return df
 
 
 class DayRefresher:
-    """``foreachBatch`` sink that lands events and refreshes the days they touch."""
+    """``foreachBatch`` sink that folds each micro-batch into the chosen day tables."""
 
-    def __init__(self, log_path: str, warehouse: str, tables: Sequence[str] = ("daily_stats", "hourly_stats")):
-        unknown = set(tables) - set(BUILDERS)
+    def __init__(self, warehouse: str, tables: Sequence[str] = ("daily_stats", "hourly_stats")):
+        unknown = set(tables) - set(GRAINS)
         if unknown:
             raise ValueError(f"unknown tables: {sorted(unknown)}")
-        self.log_path = log_path
         self.warehouse = warehouse
         self.tables = list(tables)
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+    def _fold(self, batch: DataFrame, batch_id: int, name: str) -> None:
         spark = batch.sparkSession
-        rows = batch.select(*WEB_EVENT_FIELDS, utc_day("ts_ms").alias("day")).persist()
+        grain = GRAINS[name]
+        keys = list(grain.keys)
+        seen_path = f"{self.warehouse}/_state/{name}/seen"
+        parts_path = f"{self.warehouse}/_state/{name}/parts"
+        rows = _keyed(batch, grain).persist()
         try:
-            write_batch(rows, self.log_path, batch_id, ["day"])
-            days = sorted(r[0] for r in rows.where(F.col("day").isNotNull()).select("day").distinct().collect())
+            days = sorted(r[0] for r in rows.select("day").distinct().collect())
+            if not days:
+                return
+            pairs = rows.where(F.col("user_id").isNotNull()).select(*keys, "user_id").distinct()
+            earlier = _read_days(spark, seen_path, days, batch_id)
+            if earlier is not None:
+                pairs = pairs.join(earlier.select(*keys, "user_id"), [*keys, "user_id"], "left_anti")
+            pairs = pairs.checkpoint(eager=True)
+            write_batch(pairs, seen_path, batch_id, ["day"])
+            new_users = pairs.groupBy(*keys).agg(F.count(F.lit(1)).alias("new_users"))
+            known = F.when(F.col("duration_ms") >= F.lit(0), F.col("duration_ms"))
+            partial = (
+                rows.groupBy(*keys)
+                .agg(F.count(F.lit(1)).alias("pv"), F.sum(known).alias("dur_sum"), F.count(known).alias("dur_n"))
+                .join(new_users, keys, "left")
+                .select(*keys, "pv", "dur_sum", "dur_n", F.coalesce("new_users", F.lit(0)).alias("new_users"))
+            )
+            write_batch(partial, parts_path, batch_id, ["day"])
         finally:
             rows.unpersist()
-        if not days:
-            return
-        logged = log_days(spark, self.log_path, days).select(*WEB_EVENT_FIELDS)
-        keys = [d.isoformat() for d in days]
-        for name in self.tables:
-            fresh = BUILDERS[name](logged).where(F.col("day").isin(*[F.lit(d) for d in days]))
-            store.refresh_partitions(spark, fresh, f"{self.warehouse}/{name}", "day", keys)
+        all_parts = _read_days(spark, parts_path, days)
+        totals = all_parts.groupBy(*keys).agg(
+            F.sum("pv").alias("pv"), F.sum("dur_sum").alias("_s"), F.sum("dur_n").alias("_n"), F.sum("new_users").alias(grain.users)
+        )
+        out = totals.select(
+            *keys,
+            F.col("pv"),
+            F.col(grain.users),
+            floor_mean(F.coalesce("_s", F.lit(0)), F.col("_n")).alias("avg_duration"),
+            F.col("pv").alias("total_events"),
+        ).select(*grain.columns)
+        store.refresh_partitions(spark, out, f"{self.warehouse}/{name}", "day", [d.isoformat() for d in days])
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            for name in self.tables:
+                self._fold(batch, batch_id, name)
+        finally:
+            batch.unpersist()
 
 
 def start_day_refresh(
     events: DataFrame,
-    log_path: str,
     warehouse: str,
     checkpoint: str,
     tables: Sequence[str] = ("daily_stats", "hourly_stats"),
@@ -83,5 +143,5 @@ def start_day_refresh(
 ) -> StreamingQuery:
     """Start keeping ``tables`` current from an event stream; returns the running query."""
     ensure_checkpoint_dir(events.sparkSession)
-    writer = events.writeStream.foreachBatch(DayRefresher(log_path, warehouse, tables)).option("checkpointLocation", checkpoint)
+    writer = events.writeStream.foreachBatch(DayRefresher(warehouse, tables)).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"processingTime": "1 minute"})).queryName("day_refresh").start()
