@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -95,13 +96,18 @@ def log_relayout(spark: SparkSession, lines: DataFrame, target: str, quarantine:
     how many of them moved away from their folder day.
     """
     decoded = L.decode_log_lines(lines)
-    staged = decoded.withColumn("folder_day", L.folder_day("path"))
-    events = L.decoded_events(staged)
-    filed = events.where(usable_time("ts_ms")).select(
-        "path", "line_no", *EVENT_FIELDS, "folder_day", utc_day("ts_ms").alias("day")
-    )
-    filed.hint("rebalance", "day").write.mode("errorifexists").partitionBy("day").parquet(target)
-    L.quarantined_lines(staged).write.mode("errorifexists").parquet(quarantine)
+    # Both writes read the decoded lines; keeping them spares a second JSON
+    # parse of every line (lost blocks are recomputed from the input).
+    staged = decoded.withColumn("folder_day", L.folder_day("path")).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        events = L.decoded_events(staged)
+        filed = events.where(usable_time("ts_ms")).select(
+            "path", "line_no", *EVENT_FIELDS, "folder_day", utc_day("ts_ms").alias("day")
+        )
+        filed.hint("rebalance", "day").write.mode("errorifexists").partitionBy("day").parquet(target)
+        L.quarantined_lines(staged).write.mode("errorifexists").parquet(quarantine)
+    finally:
+        staged.unpersist()
     written = spark.read.parquet(target)
     return written.groupBy("day").agg(
         F.count(F.lit(1)).alias("events"),
