@@ -10,6 +10,8 @@ from tidemark.llm.quality_ledger import BASE_POLICY, CORPUS_POLICY, apply_policy
 from tidemark.llm.secret_scan import scan_secrets, spans_text
 from tidemark.llm.token_shards import read_token_documents, write_token_shards
 from tidemark.llm.tokens import default_tokenizer_file
+from tidemark.llm.top_products import all_finite, top_products, usable_vectors
+from tidemark.llm.warc import read_archives, write_archives
 from tidemark.sources.tables import new_warehouse, read_table
 
 
@@ -57,3 +59,24 @@ def secret_scan_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(spans_text(F.col("spans"), base_only=True), 256).alias("base_sha256"),
         spans_text(F.col("spans")).alias("spans"),
     )
+
+
+def web_archive_job(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Write ``pages`` as indexed web archives and read every record back: its payload's length, digest and holder."""
+    index = write_archives(read_table(spark, tables_dir, "pages"), folder or new_warehouse(spark, "web_archive"))
+    return read_archives(index, with_payload=False).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
+    )
+
+
+def top_products_job(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """The five largest integer inner products of every fiftieth vector of ``embeddings`` with all others.
+
+    Components are taken in 256ths, rounded down, so that scores are whole numbers.
+    """
+    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256).cast("double"))
+    finite = read_table(spark, tables_dir, "embeddings").where(all_finite("embedding"))
+    vectors = usable_vectors(finite.select("vec_id", whole.alias("v")), "vec_id", "v")
+    queries = vectors.where("id % 50 = 0")
+    found = top_products(queries, vectors, 5, folder or new_warehouse(spark, "top_products"))
+    return found.withColumn("score", F.col("score").cast("long"))

@@ -39,7 +39,7 @@ def new_file(folder: str, suffix: str) -> str:
 
 def open_output(uri: str) -> pa.NativeFile:
     file_system, path = _locate(uri)
-    return file_system.open_output_stream(path)
+    return file_system.open_output_stream(path, compression=None)
 
 
 def open_input(uri: str) -> pa.NativeFile:
