@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.bpe_automaton import decode_documents, encode_documents
+from tidemark.llm.near_duplicates import near_duplicates
 from tidemark.llm.quality_ledger import BASE_POLICY, CORPUS_POLICY, apply_policy, measure
+from tidemark.llm.repeated_passages import remove_repeats
 from tidemark.llm.secret_scan import scan_secrets, spans_text
 from tidemark.llm.token_shards import read_token_documents, write_token_shards
 from tidemark.llm.tokens import default_tokenizer_file
@@ -80,3 +82,14 @@ def top_products_job(spark: SparkSession, tables_dir: str, folder: str | None =
     queries = vectors.where("id % 50 = 0")
     found = top_products(queries, vectors, 5, folder or new_warehouse(spark, "top_products"))
     return found.withColumn("score", F.col("score").cast("long"))
+
+
+def repeated_passages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cut from ``documents`` every word of a 20-word passage that occurs earlier; returns counts and a digest of the rest."""
+    cleaned = remove_repeats(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def near_duplicates_job(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """The near-duplicate class of every document, named by its smallest ``doc_id``."""
+    return near_duplicates(read_table(spark, tables_dir, "documents"), folder or new_warehouse(spark, "near_duplicates"))
