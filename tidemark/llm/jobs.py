@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.bpe_automaton import decode_documents, encode_documents
+from tidemark.llm.length_buckets import pack_batches, token_lengths
 from tidemark.llm.near_duplicates import near_duplicates
 from tidemark.llm.quality_ledger import BASE_POLICY, CORPUS_POLICY, apply_policy, measure
+from tidemark.llm.quality_model import document_features, learn_quality, score_documents, word_vectors
 from tidemark.llm.repeated_passages import remove_repeats
 from tidemark.llm.secret_scan import scan_secrets, spans_text
 from tidemark.llm.token_shards import read_token_documents, write_token_shards
@@ -93,3 +95,26 @@ def repeated_passages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicates_job(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """The near-duplicate class of every document, named by its smallest ``doc_id``."""
     return near_duplicates(read_table(spark, tables_dir, "documents"), folder or new_warehouse(spark, "near_duplicates"))
+
+
+def length_buckets_job(
+    spark: SparkSession, tables_dir: str, folder: str | None = None, tokenizer_file: str | None = None
+) -> DataFrame:
+    """Pack every document into batches of similar token lengths."""
+    folder = folder or new_warehouse(spark, "length_buckets")
+    documents = read_table(spark, tables_dir, "documents")
+    token_lengths(documents, tokenizer_file or default_tokenizer_file()).write.parquet(folder)
+    return pack_batches(spark.read.parquet(folder))
+
+
+def quality_score_job(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Score the quality of every document; every third key by its checksum is held out from learning."""
+    folder = folder or new_warehouse(spark, "quality_score")
+    documents = read_table(spark, tables_dir, "documents")
+    document_features(documents, word_vectors(documents)).write.parquet(folder)
+    features = spark.read.parquet(folder)
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+    network = learn_quality(features, read_table(spark, tables_dir, "labels"), ~held_out)
+    return score_documents(features, network).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )

@@ -116,7 +116,9 @@ def measure(docs: DataFrame) -> DataFrame:
     failed = bits[0]
     for bit in bits[1:]:
         failed = failed.bitwiseOR(bit)
-    return repeats.withColumn("failed", failed.cast("long"))
+    row = F.struct(*(F.col(name) for name in names[:-1]), failed.cast("long").alias("failed"))
+    # A one-row generator: filters on the result stay above it instead of evaluating the rules again below.
+    return repeats.select(*keep, F.explode(F.array(row)).alias("_row")).select(*keep, "_row.*")
 
 
 def apply_policy(ledger: DataFrame, policy: Policy, column: str = "kept") -> DataFrame:

@@ -16,8 +16,8 @@ import pyarrow as pa
 #: The word pattern for Java and Python regular expressions.
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
-_IS_SPACE = np.zeros(256, dtype=bool)
-_IS_SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
+_WORD_CLASSES = np.ones(256, dtype=np.uint8)
+_WORD_CLASSES[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = 0
 
 
 @dataclass
@@ -61,24 +61,24 @@ def slices(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
 
 
 def split_words(texts: pa.Array) -> Words:
+    return split_runs(texts, _WORD_CLASSES)
+
+
+def split_runs(texts: pa.Array, classes: np.ndarray) -> Words:
+    """Cut texts where the class of their bytes changes; runs of class 0 are left out."""
     data, offsets = text_bytes(texts)
-    space = _IS_SPACE[data]
+    kind = classes[data]
     edge = np.zeros(len(data) + 1, dtype=bool)
-    np.not_equal(space[1:], space[:-1], out=edge[1:-1] if len(data) else edge[:0])
+    if len(data) > 1:
+        np.not_equal(kind[1:], kind[:-1], out=edge[1:-1])
     edge[offsets] = True
     bounds = np.flatnonzero(edge)
     begin = bounds[:-1]
-    is_word = ~space[begin]
+    wanted = kind[begin] > 0
     pieces = slices(data, bounds).dictionary_encode()
-    begin, end = begin[is_word], bounds[1:][is_word]
-    return Words(
-        data,
-        pieces.indices.to_numpy()[is_word],
-        pieces.dictionary,
-        begin,
-        end,
-        np.searchsorted(begin, offsets),
-    )
+    begin, end = begin[wanted], bounds[1:][wanted]
+    codes = pieces.indices.to_numpy()[wanted]
+    return Words(data, codes, pieces.dictionary, begin, end, np.searchsorted(begin, offsets))
 
 
 def mix(x: np.ndarray) -> np.ndarray:
