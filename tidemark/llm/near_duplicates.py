@@ -12,9 +12,9 @@ Points after the time by which all components are filled are never made.
 
 Equal texts are first reduced to one. Documents that agree in a band of
 components meet in a bucket, where each is compared with the bucket's leader,
-by exact overlap. Those that differ from it form the next, smaller bucket, until
-nobody is left to compare; so large groups cost one comparison per member
-and no pairs are listed. Linked documents form a class.
+by exact overlap, so a large group of copies costs one comparison per member.
+Those that differ from their leader are then compared with each other, block by
+block. Linked documents form a class.
 
 Documents of one to four words have one shingle, all their words. Null and empty
 texts have none and are alone in their class, as are rows with a null key (their
@@ -27,17 +27,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.llm.storage import stored
 from tidemark.llm.words import mix, split_words, text_chunks, window_hashes
 from tidemark.llm.workers import provide_package
-from tidemark.sources.tables import ensure_checkpoint_dir
 
 SHINGLE_WORDS = 5
 BANDS, BAND_ROWS = 26, 5
 #: Overlap at which documents are near duplicates, as a fraction.
 SIMILAR = (4, 5)
+#: Documents in a block of a bucket, and shingles multiplied at once.
+BLOCK, COLUMNS = 200, 16_384
 
 
 def bags_of_shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[bytes]]:
@@ -148,67 +150,115 @@ def shingle_sets(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(bags, f"doc_id {key}, bag array<long>")
 
 
-def join_classes(labels: DataFrame, links: DataFrame) -> DataFrame:
+def join_classes(labels: DataFrame, links: DataFrame, folder: str) -> DataFrame:
     """Merge classes: ``labels(id, label)`` after the links (a, b) between ids; a label is its class's smallest id.
 
     Works on labels, of which few take part, and halves the way to the
     smallest one each round until nothing changes.
     """
     ends = links.join(labels.toDF("a", "la"), "a").join(labels.toDF("b", "lb"), "b").select("la", "lb")
-    edges = ends.union(ends.select("lb", "la")).toDF("x", "y").where("x != y").distinct().checkpoint()
-    least = edges.select("x").distinct().withColumn("low", F.col("x")).checkpoint()
+    edges = stored(ends.union(ends.select("lb", "la")).toDF("x", "y").where("x != y").distinct(), folder)
+    least = edges.groupBy("x").agg(F.least("x", F.min("y")).alias("low"))
     while True:
+        least = stored(least, folder)
         nearest = edges.join(least.toDF("y", "ly"), "y").groupBy("x").agg(F.min("ly").alias("near"))
         stepped = least.join(nearest, "x").select("x", F.least("low", "near").alias("low"), F.col("low").alias("old"))
         jump = stepped.select(F.col("x").alias("low"), F.col("low").alias("next"))
-        moved = stepped.join(jump, "low").select("x", F.least("low", "next").alias("low"), "old").checkpoint()
+        moved = stored(stepped.join(jump, "low").select("x", F.least("low", "next").alias("low"), "old"), folder)
         least = moved.select("x", "low")
         if moved.where("low != old").isEmpty():
             break
-    return labels.join(least.toDF("label", "low"), "label", "left").select("id", F.coalesce("low", "label").alias("label")).checkpoint()
+    return stored(labels.join(least.toDF("label", "low"), "label", "left").select("id", F.coalesce("low", "label").alias("label")), folder)
 
 
 def near_duplicates(docs: DataFrame, folder: str) -> DataFrame:
-    """One row per document: ``doc_id`` and ``class_id``, the smallest ``doc_id`` of its near duplicates."""
-    spark = docs.sparkSession
-    ensure_checkpoint_dir(spark)
-    sketch_documents(docs).write.parquet(f"{folder}/sketches")
-    sketches = spark.read.parquet(f"{folder}/sketches")
-    worded = sketches.where("size > 0 AND doc_id IS NOT NULL")
-    copies = worded.groupBy("copy").agg(F.min("doc_id").alias("id")).checkpoint()
-    distinct = worded.join(copies, "copy").where("doc_id = id").select("id", "bands").dropDuplicates(["id"])
-    entries = distinct.select("id", F.explode("bands").alias("bucket"))
-    shared = entries.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket").checkpoint()
-    entries = entries.join(shared, "bucket").select("bucket", "id").checkpoint()
-    involved = entries.select(F.col("id").alias("doc_id")).distinct()
-    shingle_sets(docs.join(involved, "doc_id", "left_semi").dropDuplicates(["doc_id"])).write.parquet(f"{folder}/bags")
-    bags = spark.read.parquet(f"{folder}/bags")
-    labels = involved.select(F.col("doc_id").alias("id"), F.col("doc_id").alias("label")).checkpoint()
-
-    while True:
-        placed = entries.join(labels, "id")
-        leaders = placed.groupBy("bucket").agg(F.min(F.struct("label", "id")).alias("lead"), F.max("label").alias("other"))
-        leaders = leaders.where("lead.label < other").select("bucket", "lead").checkpoint()
-        open_entries = placed.join(leaders, "bucket").where("label != lead.label").select("bucket", "id", F.col("lead.id").alias("lead")).checkpoint()
-        if open_entries.isEmpty():
-            break
-        pairs = open_entries.select("id", "lead").distinct().checkpoint()
-        compared = compare_bags(pairs, bags).checkpoint()
-        labels = join_classes(labels, compared.where("similar").select(F.col("id").alias("a"), F.col("lead").alias("b")))
-        apart = compared.where("NOT similar").select("id", "lead")
-        entries = open_entries.join(apart, ["id", "lead"]).select(F.xxhash64("bucket", "lead").alias("bucket"), "id").checkpoint()
+    """One row per document: ``doc_id`` and ``class_id``, the smallest ``doc_id`` of its near duplicates.
 
-    classes = copies.join(labels, "id", "left").select("copy", F.coalesce("label", "id").alias("class_id"))
+    Tables between the steps are written below ``folder``.
+    """
+    sketches = stored(sketch_documents(docs), folder)
+    worded = sketches.where("size > 0 AND doc_id IS NOT NULL")
+    copies = stored(worded.groupBy("copy").agg(F.min("doc_id").alias("id")), folder)
+    distinct = worded.join(copies.select("id"), F.col("doc_id") == F.col("id")).dropDuplicates(["id"])
+    entries = distinct.select("id", "size", F.explode("bands").alias("bucket"))
+    shared = stored(entries.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1"), folder)
+    entries = stored(entries.join(shared, "bucket").select("bucket", "id", "size", "n"), folder)
+    involved = stored(entries.select(F.col("id").alias("doc_id")).distinct(), folder)
+    bags = stored(shingle_sets(docs.join(involved, "doc_id", "left_semi").dropDuplicates(["doc_id"])), folder)
+    labels = involved.select(F.col("doc_id").alias("id"), F.col("doc_id").alias("label"))
+
+    leaders = stored(entries.groupBy("bucket").agg(F.min(F.struct("id", "size")).alias("lead")), folder)
+    led = entries.join(leaders, "bucket").where("id != lead.id")
+    pairs = stored(led.where(_comparable(F.col("size"), F.col("lead.size"))).select("bucket", "id", F.col("lead.id").alias("lead")), folder)
+    near = stored(compare_bags(stored(pairs.select("id", "lead").distinct(), folder), bags), folder)
+    found = pairs.join(near, ["id", "lead"]).select("bucket", "id")
+    rest = stored(led.select("bucket", "id").join(found, ["bucket", "id"], "left_anti"), folder)
+    # Small buckets are compared whole, as a document linked to its leader may link others too.
+    small = entries.where(F.col("n") <= BLOCK).join(rest.select("bucket").distinct(), "bucket", "left_semi").select("bucket", "id")
+    left = stored(rest.union(small).distinct(), folder)
+    labels = join_classes(labels, near.toDF("a", "b").union(compare_in_blocks(left, bags)), folder)
+
+    classes = stored(copies.join(labels, "id", "left").select("copy", F.coalesce("label", "id").alias("class_id")), folder)
     own = sketches.select("doc_id", F.when(F.col("size") > 0, F.col("copy")).alias("copy"))
-    return own.join(classes.checkpoint(), "copy", "left").select(
+    return own.join(classes, "copy", "left").select(
         "doc_id", F.when(F.col("doc_id").isNotNull(), F.coalesce("class_id", "doc_id")).alias("class_id")
     )
 
 
+def _comparable(size_a: Column, size_b: Column) -> Column:
+    """Bags can't overlap by more than the smaller one's share of the larger."""
+    over, under = SIMILAR
+    return under * F.least(size_a, size_b) >= over * F.greatest(size_a, size_b)
+
+
 def compare_bags(pairs: DataFrame, bags: DataFrame) -> DataFrame:
-    """Add to pairs (id, lead) whether their bags overlap enough."""
+    """The pairs (id, lead) whose bags overlap enough."""
     joined = pairs.join(bags.toDF("id", "bag_a"), "id").join(bags.toDF("lead", "bag_b"), "lead")
     common = F.size(F.array_intersect("bag_a", "bag_b"))
     counted = joined.select("id", "lead", common.alias("n"), (F.size("bag_a") + F.size("bag_b")).alias("both"))
     over, under = SIMILAR
-    return counted.select("id", "lead", (under * F.col("n") >= over * (F.col("both") - F.col("n"))).alias("similar"))
+    return counted.where(under * F.col("n") >= over * (F.col("both") - F.col("n"))).select("id", "lead")
+
+
+def compare_in_blocks(entries: DataFrame, bags: DataFrame) -> DataFrame:
+    """Links (a, b) among all documents of each bucket.
+
+    A bucket is cut into blocks and any two blocks meet in one group of bounded
+    size, which multiplies their shingle tables and passes on one link per
+    document at most.
+    """
+    provide_package(entries.sparkSession)
+    nth = F.row_number().over(Window.partitionBy("bucket").orderBy("id"))
+    blocks = entries.select("bucket", "id", F.floor((nth - 1) / BLOCK).alias("block"))
+    tops = entries.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket", F.floor((F.col("n") - 1) / BLOCK).alias("top"))
+    dealt = blocks.join(tops, "bucket").select("bucket", "id", "block", "top", F.explode(F.sequence(F.lit(0), F.col("top"))).alias("other"))
+    groups = dealt.where("other != block OR top = 0").select(
+        "bucket", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "id"
+    )
+
+    def links(table: pa.Table) -> pa.Table:
+        ids = table["id"].to_numpy()
+        lists = table["bag"].combine_chunks()
+        sizes = lists.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
+        shingles, column = np.unique(lists.flatten().to_numpy(), return_inverse=True)
+        row = np.repeat(np.arange(len(ids)), sizes)
+        common = np.zeros((len(ids), len(ids)), np.float32)
+        order = np.argsort(column, kind="stable")
+        row, column = row[order], column[order]
+        for start in range(0, len(shingles), COLUMNS):
+            a, b = np.searchsorted(column, [start, start + COLUMNS])
+            part = np.zeros((len(ids), min(COLUMNS, len(shingles) - start)), np.float32)
+            part[row[a:b], column[a:b] - start] = 1
+            common += part @ part.T
+        over, under = SIMILAR
+        similar = under * common >= over * (sizes[:, None] + sizes - common)
+        first = np.arange(len(ids))
+        while True:
+            nearest = np.where(similar, first, len(ids)).min(axis=1)
+            if (nearest == first).all():
+                break
+            first = nearest
+        linked = first != np.arange(len(ids))
+        return pa.table({"a": ids[linked], "b": ids[first[linked]]})
+
+    return groups.join(bags.toDF("id", "bag"), "id").groupBy("bucket", "low", "high").applyInArrow(links, "a long, b long")

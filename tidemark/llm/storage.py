@@ -12,7 +12,7 @@ import uuid
 
 import pyarrow as pa
 import pyarrow.fs as pafs
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def qualified(spark: SparkSession, path: str) -> str:
@@ -22,6 +22,17 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(hadoop_path).toString()
 
 
+def stored(frame: DataFrame, folder: str) -> DataFrame:
+    """Write a table below ``folder`` and return it as read from there.
+
+    Cuts the lineage like a checkpoint, but computes the rows once, and the
+    planner starts afresh, which keeps it fast over many rounds.
+    """
+    path = new_file(folder, "")
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def _locate(uri: str) -> tuple[pafs.FileSystem, str]:
     if uri.startswith("file:/") and not uri.startswith("file://"):
         uri = "file://" + uri[len("file:") :]
