@@ -22,12 +22,12 @@ def is_blank(c: Column | str) -> Column:
     Spark's ``trim`` removes spaces only, so tabs and carriage returns need a
     regular expression. Null stays null.
     """
-    return _col(c).rlike(f"^[{_LOW}]*$")
+    return _col(c).rlike(rf"\A[{_LOW}]*\z")
 
 
 def trim_low(c: Column | str) -> Column:
     """Remove characters up to U+0020 from both ends."""
-    return F.regexp_replace(_col(c), f"^[{_LOW}]+|[{_LOW}]+$", "")
+    return F.regexp_replace(_col(c), rf"\A[{_LOW}]+|[{_LOW}]+\z", "")
 
 
 def ascii_lower(c: Column | str) -> Column:
@@ -46,6 +46,6 @@ def normalize_path(url: Column | str) -> Column:
     p = trim_low(url)
     p = F.regexp_replace(p, r"^https?://[^/]*", "")
     p = F.regexp_replace(p, r"(?s)[?#].*$", "")
-    p = F.when(p == F.lit("/"), p).otherwise(F.regexp_replace(p, r"/$", ""))
+    p = F.when(p == F.lit("/"), p).otherwise(F.regexp_replace(p, r"/\z", ""))
     p = ascii_lower(p)
     return F.when(p == F.lit(""), F.lit("/")).otherwise(p)

@@ -80,6 +80,8 @@ def page_rank(
         ranks = new.drop("_old")
         if delta < tol:
             break
+    else:
+        raise RuntimeError(f"page ranks still change by {delta} after {max_iter} rounds")
     return ranks.select("page_url", "rank")
 
 
@@ -120,5 +122,7 @@ def connected_users(pairs: DataFrame, max_iter: int = 100) -> DataFrame:
         labels = new.drop("_old")
         if changed == 0:
             break
+    else:
+        raise RuntimeError(f"user groups still grow after {max_iter} rounds")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
     return labels.join(sizes, "label").select("user_id", F.col("label").alias("group_id"), "group_size")
