@@ -33,7 +33,7 @@ from tidemark.llm.words import Words, mix, slices, split_words, text_bytes, text
 from tidemark.llm.workers import provide_package
 
 WINDOW = 20
-SEED = 4
+SEED = 3
 #: Share of documents sampled for common minimisers, and how often one must occur there to count as common.
 SAMPLE_SHARE, COMMON_IN_SAMPLE = 0.01, 50
 #: At most so many common minimisers are told apart; any others stay with their bucket.
@@ -90,7 +90,7 @@ def pack_words(words: Words, starts: np.ndarray, stops: np.ndarray) -> pa.Array:
 def _serialised(columns: list, schema: pa.Schema) -> bytes:
     sink = pa.BufferOutputStream()
     batch = pa.record_batch(columns, schema=schema)
-    with pa.ipc.new_stream(sink, schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+    with pa.ipc.new_stream(sink, schema, options=pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", compression_level=9))) as writer:
         writer.write_batch(batch)
     return sink.getvalue().to_pybytes()
 
