@@ -38,7 +38,7 @@ def token_lengths(docs: DataFrame, tokenizer_file: str) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = piece_encoder(tokenizer_file)
-        for batch in text_chunks(batches, "text"):
+        for batch in text_chunks(batches, "text", 16 << 20):
             _, first = token_ids(batch.column("text"), encoder.encode_all)
             yield pa.record_batch({"doc_id": batch.column("doc_id"), "n_tokens": np.diff(first)})
 

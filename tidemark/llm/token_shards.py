@@ -67,7 +67,7 @@ def write_token_shards(
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = piece_encoder(tokenizer_file)
         keys, ids, sizes, held, rows = [], [], [], 0, []
-        for batch in text_chunks(batches, "text"):
+        for batch in text_chunks(batches, "text", 16 << 20):
             values, first = token_ids(batch.column("text"), encoder.encode_all)
             values = np.insert(values, first[1:], end_id)
             size = np.diff(first) + 1
