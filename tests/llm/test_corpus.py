@@ -178,7 +178,8 @@ def test_archives(spark, tmp_path):
 def test_top_products(spark, tmp_path):
     vectors = np.random.default_rng(5).integers(-9, 9, (400, 8)).astype(float)
     table = [(i, v.tolist()) for i, v in enumerate(vectors)] + [(900, None), (901, [float("nan")] * 8), (902, [1.0])]
-    usable = top_products.usable_vectors(spark.createDataFrame(table, "id long, v array<double>"), "id", "v")
+    frame = spark.createDataFrame(table, "id long, v array<double>").repartition(5)
+    usable = top_products.usable_vectors(frame, "id", "v")
     got = {(r.query_id, r["rank"]): (r.vec_id, r.score) for r in top_products.top_products(usable, usable, 3, str(tmp_path / "t")).collect()}
     scores = vectors @ vectors.T
     for q in range(400):

@@ -79,7 +79,8 @@ def _deal_out(vectors: DataFrame, folder: str, stripes: int) -> list[str]:
         if writer is not None:
             writer.close()
             out.close()
-        yield pd.DataFrame({"file": files})
+        if files:
+            yield pd.DataFrame({"file": pd.Series(files, dtype=object)})
 
     striped = vectors.withColumn("stripe", F.pmod(F.xxhash64("id"), F.lit(stripes)))
     ordered = striped.repartition(stripes, "stripe").sortWithinPartitions("stripe", F.desc("norm"))
