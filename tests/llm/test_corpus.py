@@ -90,6 +90,17 @@ def test_near_duplicates(spark, docs, tmp_path):
     assert near_duplicates.near_duplicates(docs.limit(0), str(tmp_path / "b")).count() == 0
 
 
+def test_chains_of_near_duplicates_are_one_class(spark, tmp_path, monkeypatch):
+    """Each text is close to the next but not to the first; buckets span several blocks."""
+    monkeypatch.setattr(near_duplicates, "BLOCK", 3)
+    words = prose(6, 400)
+    order = random.Random(7).sample(range(20), 20)
+    chain = [(i, " ".join(words[10 * k : 10 * k + 200]), "", "") for k, i in enumerate(order)]
+    table = spark.createDataFrame([*chain, (99, " ".join(prose(8, 200)), "", "")], SCHEMA)
+    got = {r.doc_id: r.class_id for r in near_duplicates.near_duplicates(table, str(tmp_path / "c")).collect()}
+    assert got == {i: 0 for i in range(20)} | {99: 99}
+
+
 def test_signatures_estimate_weighted_overlap():
     rng = np.random.default_rng(3)
     a = rng.integers(1, 40, 300)

@@ -13,8 +13,8 @@ Points after the time by which all components are filled are never made.
 Equal texts are first reduced to one. Documents that agree in a band of
 components meet in a bucket, where each is compared with the bucket's leader,
 by exact overlap, so a large group of copies costs one comparison per member.
-Those that differ from their leader are then compared with each other, block by
-block. Linked documents form a class.
+Those that differ from their leader are then compared with the whole bucket,
+block by block. Linked documents form a class.
 
 Documents of one to four words have one shingle, all their words. Null and empty
 texts have none and are alone in their class, as are rows with a null key (their
@@ -27,7 +27,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.storage import stored
@@ -38,7 +38,7 @@ SHINGLE_WORDS = 5
 BANDS, BAND_ROWS = 26, 5
 #: Overlap at which documents are near duplicates, as a fraction.
 SIMILAR = (4, 5)
-#: Documents in a block of a bucket, and shingles multiplied at once.
+#: Documents in a block of a bucket, about, and shingles multiplied at once.
 BLOCK, COLUMNS = 200, 16_384
 
 
@@ -181,8 +181,8 @@ def near_duplicates(docs: DataFrame, folder: str) -> DataFrame:
     copies = stored(worded.groupBy("copy").agg(F.min("doc_id").alias("id")), folder)
     distinct = worded.join(copies.select("id"), F.col("doc_id") == F.col("id")).dropDuplicates(["id"])
     entries = distinct.select("id", "size", F.explode("bands").alias("bucket"))
-    shared = stored(entries.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1"), folder)
-    entries = stored(entries.join(shared, "bucket").select("bucket", "id", "size", "n"), folder)
+    shared = stored(entries.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket"), folder)
+    entries = stored(entries.join(shared, "bucket").select("bucket", "id", "size"), folder)
     involved = stored(entries.select(F.col("id").alias("doc_id")).distinct(), folder)
     bags = stored(shingle_sets(docs.join(involved, "doc_id", "left_semi").dropDuplicates(["doc_id"])), folder)
     labels = involved.select(F.col("doc_id").alias("id"), F.col("doc_id").alias("label"))
@@ -191,12 +191,11 @@ def near_duplicates(docs: DataFrame, folder: str) -> DataFrame:
     led = entries.join(leaders, "bucket").where("id != lead.id")
     pairs = stored(led.where(_comparable(F.col("size"), F.col("lead.size"))).select("bucket", "id", F.col("lead.id").alias("lead")), folder)
     near = stored(compare_bags(stored(pairs.select("id", "lead").distinct(), folder), bags), folder)
-    found = pairs.join(near, ["id", "lead"]).select("bucket", "id")
-    rest = stored(led.select("bucket", "id").join(found, ["bucket", "id"], "left_anti"), folder)
-    # Small buckets are compared whole, as a document linked to its leader may link others too.
-    small = entries.where(F.col("n") <= BLOCK).join(rest.select("bucket").distinct(), "bucket", "left_semi").select("bucket", "id")
-    left = stored(rest.union(small).distinct(), folder)
-    labels = join_classes(labels, near.toDF("a", "b").union(compare_in_blocks(left, bags)), folder)
+    found = pairs.join(near, ["id", "lead"]).select("bucket", "id", F.lit(True).alias("found"))
+    members = led.select("bucket", "id").join(found, ["bucket", "id"], "left")
+    members = stored(members.select("bucket", "id", F.coalesce("found", F.lit(False)).alias("placed")), folder)
+    links = near.toDF("a", "b").union(compare_in_blocks(members, bags, folder))
+    labels = join_classes(labels, links, folder)
 
     classes = stored(copies.join(labels, "id", "left").select("copy", F.coalesce("label", "id").alias("class_id")), folder)
     own = sketches.select("doc_id", F.when(F.col("size") > 0, F.col("copy")).alias("copy"))
@@ -220,19 +219,28 @@ def compare_bags(pairs: DataFrame, bags: DataFrame) -> DataFrame:
     return counted.where(under * F.col("n") >= over * (F.col("both") - F.col("n"))).select("id", "lead")
 
 
-def compare_in_blocks(entries: DataFrame, bags: DataFrame) -> DataFrame:
-    """Links (a, b) among all documents of each bucket.
+def compare_in_blocks(members: DataFrame, bags: DataFrame, folder: str) -> DataFrame:
+    """Links (a, b) within each bucket that involve a document not yet ``placed`` in its leader's class.
 
-    A bucket is cut into blocks and any two blocks meet in one group of bounded
-    size, which multiplies their shingle tables and passes on one link per
-    document at most.
+    ``members(bucket, id, placed)`` are dealt into blocks, those not placed
+    into the first ones. Each of these meets every other block of its bucket in
+    one group, which multiplies their shingle tables and passes on one link per
+    document at most. Placed documents share a class, so their blocks needn't meet.
     """
-    provide_package(entries.sparkSession)
-    nth = F.row_number().over(Window.partitionBy("bucket").orderBy("id"))
-    blocks = entries.select("bucket", "id", F.floor((nth - 1) / BLOCK).alias("block"))
-    tops = entries.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket", F.floor((F.col("n") - 1) / BLOCK).alias("top"))
-    dealt = blocks.join(tops, "bucket").select("bucket", "id", "block", "top", F.explode(F.sequence(F.lit(0), F.col("top"))).alias("other"))
-    groups = dealt.where("other != block OR top = 0").select(
+    provide_package(members.sparkSession)
+    blocks = lambda rows: F.ceil(F.count_if(rows) / BLOCK).alias
+    placed = F.col("placed")
+    counts = members.groupBy("bucket").agg(blocks(~placed)("open"), blocks(placed)("closed"), F.count("*").alias("n"))
+    counts = stored(counts.where("open > 0 AND n > 1"), folder)
+    nth = lambda n: F.pmod(F.xxhash64("id"), F.greatest(F.col(n), F.lit(1)))
+    dealt = members.join(counts, "bucket").select(
+        "bucket",
+        "id",
+        F.when(placed, F.col("open") + nth("closed")).otherwise(nth("open")).alias("block"),
+        (F.col("open") + F.col("closed") == 1).alias("single"),
+        F.explode(F.sequence(F.lit(0), F.when(placed, F.col("open")).otherwise(F.col("open") + F.col("closed")) - 1)).alias("other"),
+    )
+    groups = dealt.where("other != block OR single").select(
         "bucket", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "id"
     )
 
