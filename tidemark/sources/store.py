@@ -51,9 +51,11 @@ def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
     return sorted(out)
 
 
-def folder_bytes(spark: SparkSession, path: str) -> int:
-    fs, p = _fs(spark, path)
-    return int(fs.getContentSummary(p).getLength())
+def day_files(spark: SparkSession, path: str) -> dict[str, int]:
+    """Data files in the ``day=...`` folders directly under ``path``, with their sizes in bytes."""
+    fs, pattern = _fs(spark, f"{path}/day=*/*")
+    files = {s.getPath(): s.getLen() for s in fs.globStatus(pattern) or [] if s.isFile()}
+    return {p.toString(): n for p, n in files.items() if p.getName()[0] not in "._"}
 
 
 def write_table(df: DataFrame, path: str, partition_by: Iterable[str] = ("day",)) -> None:
