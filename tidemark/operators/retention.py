@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.time import ts_range_for_days, utc_day
@@ -146,3 +146,22 @@ def rolling_active_users(ev: DataFrame, week: int = 7, month: int = 30) -> DataF
     wau = sets.select(F.explode(covered(week)).alias("day")).groupBy("day").agg(F.count(F.lit(1)).alias("wau"))
     mau = sets.select(F.explode(covered(month)).alias("day")).groupBy("day").agg(F.count(F.lit(1)).alias("mau"))
     return dau.join(wau, "day").join(mau, "day").select("day", "dau", "wau", "mau")
+
+
+def weekly_user_growth(ev: DataFrame) -> DataFrame:
+    """Active users per week (from Monday): new, retained from the week before, resurrected; and those lost since it."""
+    monday = F.date_sub("day", F.weekday("day"))
+    weeks = user_days(ev).select("user_id", monday.alias("week_start")).distinct()
+    before = F.lag("week_start").over(Window.partitionBy("user_id").orderBy("week_start"))
+    gap = F.datediff("week_start", "before")
+    counts = weeks.withColumn("before", before).groupBy("week_start").agg(
+        F.count("*").alias("active"),
+        F.count_if(F.col("before").isNull()).alias("new_users"),
+        F.count_if(gap == 7).alias("retained"),
+        F.count_if(gap > 7).alias("resurrected"),
+    )
+    # One row per week is left, so a window over all of them is small.
+    by_week = Window.orderBy("week_start")
+    follows = F.datediff("week_start", F.lag("week_start").over(by_week)) == 7
+    lost = F.when(follows, F.lag("active").over(by_week) - F.col("retained")).otherwise(0)
+    return counts.withColumn("lost", lost)
