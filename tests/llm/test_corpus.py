@@ -174,6 +174,30 @@ def test_secrets_are_linked_and_redacted(spark):
     assert "é id [secret] then [secret] end" in clean
 
 
+def test_secrets_assigned_without_a_space(spark):
+    """Settings files and connection strings; all names and keys are made up."""
+    key = "aB3dE5gH7jK9mN1pQ3sT5vW7yZ9bC1dE3fG5hJ7k"
+    url_safe, long = "x_" + key[:20] + "-" + key[20:], key * 3
+    page = "https://example.org/wiki/List_of_the_2019_World_Championships_in_Rowing"
+    texts = [
+        (1, f"AWS_ACCESS_KEY_ID=AKIA{'A1' * 8}\nAWS_SECRET_ACCESS_KEY={key}\n"),
+        (2, f"Protocol=https;AccountName=shop;AccountKey={long[:86]}==;Suffix=example.org"),
+        (3, f"CLIENT_ID=shop\nSIGNING={long}\nSESSION='{url_safe}'"),
+        (4, f"see sb://bus.example.org with {url_safe}"),
+        (5, f"SIGNING={key}"),
+        (6, page),
+    ]
+    clean = {r.doc_id: r.text for r in secret_scan.redact(spark.createDataFrame(texts, "doc_id long, text string")).collect()}
+    assert clean == {
+        1: "AWS_[secret]\nAWS_SECRET_ACCESS_KEY=[secret]\n",
+        2: "Protocol=https;[secret];AccountKey=[secret]==;Suffix=example.org",
+        3: "[secret]\nSIGNING=[secret]\nSESSION='[secret]'",
+        4: "see [secret] with [secret]",
+        5: f"SIGNING={key}",
+        6: page,
+    }
+
+
 def test_archives(spark, tmp_path):
     big = "é" * 600
     pages = [(1, "http://a/1 x", big), (2, None, big), (8, "u", big), (3, "u", None), (4, "u", "small"), (5, "u", "small")]

@@ -34,13 +34,20 @@ class Kind:
     base: bool = False
 
 
+#: A whole run of token characters with digits, capitals and small letters. Hyphens and underscores
+#: also join plain words, as in page addresses; with them, a digit must stand beside a letter.
+_OPAQUE = (
+    r"(?<![A-Za-z0-9/+_-])((?=[A-Za-z/+_-]*[0-9])(?=[a-z0-9/+_-]*[A-Z])(?=[A-Z0-9/+_-]*[a-z])"
+    r"(?=[A-Za-z0-9/+]++(?![_-])|[A-Za-z0-9/+_-]*(?:[A-Za-z][0-9]|[0-9][A-Za-z]))[A-Za-z0-9/+_-]{32,})"
+)
+
 #: In the order in which spans with one start are listed.
 KINDS = (
     Kind("assign", "secret", r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6, True),
     Kind("access", "identity", r"(AKIA[A-Z0-9]{16,})", base=True),
     Kind("hex", "secret", r"([0-9a-f]{24,})", base=True),
-    Kind("opaque", "secret", r"(?<![A-Za-z0-9/+_=-])((?=[A-Za-z/+]*[0-9])(?=[a-z0-9/+]*[A-Z])(?=[A-Z0-9/+]*[a-z])[A-Za-z0-9/+]{32,88})(?![A-Za-z0-9/+_-])"),
-    Kind("account", "identity", r"""((?i:access_?key_?id|client_?id|username|login)["']?\x20*[:=]\x20*["']?[A-Za-z0-9@+/_.-]+)"""),
+    Kind("opaque", "secret", _OPAQUE),
+    Kind("account", "identity", r"""((?i:access_?key_?id|account_?name|client_?id|username|login)["']?\x20*[:=]\x20*["']?[A-Za-z0-9@+/_.-]+)"""),
     Kind("endpoint", "endpoint", r"""([A-Za-z][A-Za-z0-9+.-]{1,20}://[^\x00-\x20"'<>]+)"""),
 )
 
@@ -48,7 +55,7 @@ KINDS = (
 COMPLEMENTS = {"secret": ("identity", "endpoint"), "identity": ("secret",), "endpoint": ("secret",)}
 
 #: A text without any of these has no secret or identity part, and nothing to link.
-TRIGGER = r"(?i:passw|secret|token|api_?key|key_?id|client_?id|username|login)|AKIA[A-Z0-9]{16}|[A-Za-z0-9/+]{24}"
+TRIGGER = r"(?i:passw|secret|token|api_?key|key_?id|account_?name|client_?id|username|login)|AKIA[A-Z0-9]{16}|[0-9a-f]{24}|(?<![A-Za-z0-9/+_-])[A-Za-z0-9/+_-]{32}"
 
 _KEY = ("doc_id", "_text_key")
 
