@@ -222,6 +222,14 @@ def test_top_products(spark, tmp_path):
         assert [got[q, k + 1] for k in range(3)] == [(i, scores[q, i]) for i in best]
 
 
+def test_queries_with_one_id_have_their_own_results(spark, tmp_path):
+    table = [(i, [float(i), float(9 - i)]) for i in range(10)] + [(50, [1.0, 0.0]), (50, [0.0, 1.0]), (50, [0.0, 1.0])]
+    usable = top_products.usable_vectors(spark.createDataFrame(table, "id long, v array<double>"), "id", "v")
+    found = top_products.top_products(usable.where("id = 50"), usable, 3, str(tmp_path / "t")).collect()
+    up, down = [(1, 9, 9.0), (2, 8, 8.0), (3, 7, 7.0)], [(1, 0, 9.0), (2, 1, 8.0), (3, 2, 7.0)]
+    assert sorted((r["rank"], r.vec_id, r.score) for r in found) == sorted(up + down + down)
+
+
 def test_bounds_have_least_padding():
     lengths, counts = np.array([1, 2, 5, 9, 10]), np.array([5, 1, 4, 1, 7])
     assert length_buckets.choose_bounds(lengths, counts, 2) == [5, 10]

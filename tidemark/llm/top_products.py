@@ -10,7 +10,8 @@ so the results are exact, ties going to the smaller id.
 
 Vectors that are null, empty, of another than the most common dimension, or hold null
 or non-finite components take no part. Null ids take no part. Rows with equal
-ids are separate candidates. An empty table gives no rows.
+ids are separate candidates, and as queries each has its own k results. An
+empty table gives no rows.
 """
 
 from __future__ import annotations
@@ -134,7 +135,7 @@ def top_products(queries: DataFrame, vectors: DataFrame, k: int, folder: str) ->
     provide_package(spark)
     if k < 1:
         raise ValueError("k must be at least 1")
-    schema = "query_id long, vec_id long, score double"
+    schema = "query_id long, nth long, vec_id long, score double"
     sizes = vectors.groupBy(F.size("v").alias("d")).agg(F.count("*").alias("n"))
     common = sizes.orderBy(F.desc("n"), "d").first()
     if common is None:
@@ -147,18 +148,21 @@ def top_products(queries: DataFrame, vectors: DataFrame, k: int, folder: str) ->
             for file, asked in frame.groupby("file"):
                 for start in range(0, len(asked), QUERY_BLOCK):
                     block = asked.iloc[start : start + QUERY_BLOCK]
-                    ids, matrix = block["id"].to_numpy(), np.stack(block["v"].to_numpy())
-                    yield pd.DataFrame(_search_file(ids, matrix, file, k), columns=["query_id", "vec_id", "score"])
+                    ids, nth, matrix = block["id"].to_numpy(), block["nth"].to_numpy(), np.stack(block["v"].to_numpy())
+                    found = [(ids[q], nth[q], vec_id, score) for q, vec_id, score in _search_file(ids, matrix, file, k)]
+                    yield pd.DataFrame(found, columns=["query_id", "nth", "vec_id", "score"])
 
-    asked = queries.where(alike).select("id", "v", F.explode(F.array(*map(F.lit, files))).alias("file"))
+    # Numbered by their vectors, rows with one id keep their numbers when a lost task runs again.
+    nth = F.row_number().over(Window.partitionBy("id").orderBy("v")).cast("long")
+    asked = queries.where(alike).select("id", "v", nth.alias("nth")).select("*", F.explode(F.array(*map(F.lit, files))).alias("file"))
     tasks = len(files) * -(-queries.count() // QUERY_BLOCK)
     hits = asked.repartition(max(1, tasks), "file", F.pmod(F.xxhash64("id"), F.lit(max(1, tasks // len(files))))).mapInPandas(search, schema)
-    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    best = Window.partitionBy("query_id", "nth").orderBy(F.desc("score"), "vec_id")
     return hits.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
 def _search_file(query_ids: np.ndarray, queries: np.ndarray, file: str, k: int) -> list[tuple[int, int, float]]:
-    """The queries' k best vectors of one file; reading ends where the lengths left can't reach any floor."""
+    """The queries' k best vectors of one file, as (query's place, id, score); reading ends where the lengths left can't reach any floor."""
     best: list[list[tuple[float, int]]] = [[] for _ in query_ids]
     floors = np.full(len(query_ids), -np.inf)
     lengths = np.sqrt((queries * queries).sum(axis=1))
@@ -176,4 +180,4 @@ def _search_file(query_ids: np.ndarray, queries: np.ndarray, file: str, k: int)
                 del found[k:]
                 if len(found) == k:
                     floors[q] = -found[-1][0]
-    return [(int(query_ids[q]), vec_id, -negative) for q, found in enumerate(best) for negative, vec_id in found]
+    return [(q, vec_id, -negative) for q, found in enumerate(best) for negative, vec_id in found]
