@@ -31,15 +31,20 @@ def test_relayout_matches_brute_force(spark, data_root, folder):
     lines = spark.read.parquet(os.path.join(data_root, folder, "log_lines.parquet"))
     out = tempfile.mkdtemp(prefix="relayout-")
     got = {r["day"]: (r["events"], r["moved"]) for r in log_relayout(spark, lines, f"{out}/events", f"{out}/quarantine").collect()}
-    events, moved, errors = Counter(), Counter(), 0
+    events, moved, errors, untimed = Counter(), Counter(), 0, []
     for r in lines.collect():
         kind, fields = decode_line(r["line"])
         if kind == "error":
             errors += 1
-        if kind != "event" or fields["ts_ms"] is None or not LO <= fields["ts_ms"] < HI:
+        if kind != "event":
+            continue
+        if fields["ts_ms"] is None or not LO <= fields["ts_ms"] < HI:
+            untimed.append((r["path"], r["line_no"], r["line"]))
             continue
         day = dt.date(1970, 1, 1) + dt.timedelta(days=fields["ts_ms"] // 86_400_000)
         events[day] += 1
         moved[day] += _folder_day(r["path"]) != day
     assert got == {d: (n, moved[d]) for d, n in events.items()}
-    assert spark.read.parquet(f"{out}/quarantine").count() == errors
+    kept = spark.read.parquet(f"{out}/quarantine").collect()
+    assert Counter((r["path"], r["line_no"], r["text"]) for r in kept if r["reason"] == "no usable time") == Counter(untimed)
+    assert untimed and len(kept) == errors + len(untimed)

@@ -90,8 +90,8 @@ def analytics_full_run_job(spark: SparkSession, tables_dir: str, warehouse: str
 def log_relayout(spark: SparkSession, lines: DataFrame, target: str, quarantine: str) -> DataFrame:
     """Decode raw lines and file every event under its own UTC event day.
 
-    Undecodable lines go to ``quarantine`` with path, line_no, text and
-    reason. Events keep every field (nulls stay null), their source path and
+    Undecodable lines and events without a usable time go to ``quarantine``
+    with path, line_no, text and reason. Events keep every field (nulls stay null), their source path and
     line number and their folder day. Returns per written day the events and
     how many of them moved away from their folder day.
     """
@@ -105,7 +105,10 @@ def log_relayout(spark: SparkSession, lines: DataFrame, target: str, quarantine:
             "path", "line_no", *EVENT_FIELDS, "folder_day", utc_day("ts_ms").alias("day")
         )
         filed.hint("rebalance", "day").write.mode("errorifexists").partitionBy("day").parquet(target)
-        L.quarantined_lines(staged).write.mode("errorifexists").parquet(quarantine)
+        untimed = events.where(~usable_time("ts_ms")).select(
+            "path", "line_no", F.col("line").alias("text"), F.lit("no usable time").alias("reason")
+        )
+        L.quarantined_lines(staged).unionByName(untimed).write.mode("errorifexists").parquet(quarantine)
     finally:
         staged.unpersist()
     written = spark.read.parquet(target)
