@@ -83,6 +83,14 @@ def test_repeated_passages(spark, docs):
     assert repeated_passages.remove_repeats(docs.limit(0)).count() == 0
 
 
+def test_texts_sharing_less_than_a_window_lose_nothing(spark):
+    shared = prose(40, 19)
+    texts = [" ".join(["first", *shared, "one"]), " ".join(["second", *shared, "two"])]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: (r.text, r.n_removed) for r in repeated_passages.remove_repeats(table).collect()}
+    assert got == {i: (t, 0) for i, t in enumerate(texts)}
+
+
 def test_near_duplicates(spark, docs, tmp_path):
     got = {r.doc_id: r.class_id for r in near_duplicates.near_duplicates(docs, str(tmp_path / "a")).collect()}
     expected = {i: i for i, _ in rows()} | {5: 3, 9: 3, 14: 13}

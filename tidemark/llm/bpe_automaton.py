@@ -22,18 +22,22 @@ from __future__ import annotations
 import json
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tidemark.llm.tokens import REMEMBERED_PIECES, byte_characters, gather, token_ids
+from tidemark.llm.tokens import byte_characters, gather, token_ids
 from tidemark.llm.words import slices, text_chunks
 from tidemark.llm.workers import provide_package
 
 #: How byte-level vocabularies split text before merging; white space before a word leaves one space to it.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
+#: Pieces and arcs a worker remembers between batches; more only cost time, never change ids.
+REMEMBERED_PIECES = 200_000
+
 
 class TokenAutomaton:
     """Compiled from the vocabulary (token text to id) and the ordered merges."""
@@ -158,7 +162,8 @@ class TokenAutomaton:
                 ids += known
         return ids
 
-    def encode_all(self, pieces: pa.Array) -> list[list[int]]:
+    def encode_all(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all pieces in one array, and how many each has."""
         if len(self.seen) > REMEMBERED_PIECES:
             self.seen.clear()
         seen, out = self.seen, []
@@ -167,7 +172,8 @@ class TokenAutomaton:
             if ids is None:
                 ids = seen[piece] = self.encode_text(piece.decode())
             out.append(ids)
-        return out
+        sizes = np.fromiter(map(len, out), dtype=np.int64, count=len(out))
+        return np.fromiter(chain.from_iterable(out), dtype=np.int32, count=int(sizes.sum())), sizes
 
     def decode_all(self, ids: np.ndarray, first: np.ndarray) -> pa.Array:
         """Texts of the id runs between the offsets ``first``; bytes that are no UTF-8 become U+FFFD."""

@@ -36,6 +36,8 @@ WINDOW = 20
 SEED = 3
 #: Share of documents sampled for common minimisers, and how often one must occur there to count as common.
 SAMPLE_SHARE, COMMON_IN_SAMPLE = 0.01, 50
+#: Text whose windows share a bucket, on average. A bucket is compared in memory, so their number follows the corpus.
+BUCKET_BYTES = 8 << 20
 #: At most so many common minimisers are told apart; any others stay with their bucket.
 MOST_COMMON = 10_000
 
@@ -164,6 +166,8 @@ def _repeats_in_bucket(sent: pa.Table) -> pa.Table:
         origin = np.flatnonzero(new)[np.cumsum(new) - 1]
     later = (doc != doc[origin]) | (start != start[origin])
     owner, start = owner[later], start[later]
+    if not len(owner):
+        return _CUTS.empty_table()
     order = np.lexsort((start, owner))
     owner, start = owner[order], start[order]
     new = np.ones(len(owner), dtype=bool)
@@ -171,7 +175,7 @@ def _repeats_in_bucket(sent: pa.Table) -> pa.Table:
     first = np.flatnonzero(new)
     last = np.append(first[1:], len(owner)) - 1
     keys = sent.select(["doc_id", "text_key"]).take(pa.array(owner[first]))
-    return pa.table([keys["doc_id"], keys["text_key"], start[first], start[last] + WINDOW if len(last) else start[:0]], schema=_CUTS)
+    return pa.table([keys["doc_id"], keys["text_key"], start[first], start[last] + WINDOW], schema=_CUTS)
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
@@ -196,7 +200,8 @@ def find_repeats(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     provide_package(spark)
     common = common_minimisers(docs)
-    buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = max(4 * int(spark.conf.get("spark.sql.shuffle.partitions")), size // BUCKET_BYTES)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_chunks(batches, "text", 8 << 20):

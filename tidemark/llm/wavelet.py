@@ -64,25 +64,25 @@ class WaveletMatrix:
 
     @classmethod
     def build(cls, ids: np.ndarray) -> WaveletMatrix:
-        ids = ids.astype(np.uint32)
         levels = max(1, int(ids.max()).bit_length()) if len(ids) else 0
+        ids = ids.astype(np.uint16 if levels <= 16 else np.uint32)
         planes = []
         for shift in range(levels - 1, -1, -1):
-            bits = ((ids >> np.uint32(shift)) & np.uint32(1)).astype(bool)
+            bits = (ids & ids.dtype.type(1 << shift)).astype(bool)
             planes.append(BitPlane.of(bits))
             ids = np.concatenate((ids[~bits], ids[bits]))
         return cls(planes, len(ids))
 
     def to_array(self) -> np.ndarray:
         """All ids in order, by undoing the planes from the last to the first."""
-        ids = np.zeros(self.size, np.uint32)
+        ids = np.zeros(self.size, np.uint16 if len(self.planes) <= 16 else np.uint32)
         for shift, plane in enumerate(reversed(self.planes)):
             bits = plane.bits()
             earlier = np.empty_like(ids)
             earlier[~bits] = ids[: plane.zeros]
-            earlier[bits] = ids[plane.zeros :] | np.uint32(1 << shift)
+            earlier[bits] = ids[plane.zeros :] | ids.dtype.type(1 << shift)
             ids = earlier
-        return ids
+        return ids.astype(np.uint32)
 
     def access(self, at) -> np.ndarray:
         """The ids at the given positions."""
