@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.bpe_automaton import decode_documents, encode_documents
+from tidemark.llm.language_id import learn_languages, predict_languages
 from tidemark.llm.length_buckets import pack_batches, token_lengths
 from tidemark.llm.near_duplicates import near_duplicates
+from tidemark.llm.periodic_runs import periodic_runs
 from tidemark.llm.quality_ledger import BASE_POLICY, CORPUS_POLICY, apply_policy, measure
 from tidemark.llm.quality_model import document_features, learn_quality, score_documents, word_vectors
 from tidemark.llm.repeated_passages import remove_repeats
@@ -16,6 +18,7 @@ from tidemark.llm.token_shards import read_token_documents, write_token_shards
 from tidemark.llm.tokens import default_tokenizer_file
 from tidemark.llm.top_products import all_finite, top_products, usable_vectors
 from tidemark.llm.warc import read_archives, write_archives
+from tidemark.llm.whitening import whiten
 from tidemark.sources.tables import new_warehouse, read_table
 
 
@@ -118,3 +121,44 @@ def quality_score_job(spark: SparkSession, tables_dir: str, folder: str | None =
     return score_documents(features, network).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
     )
+
+
+def periodic_runs_report(docs: DataFrame) -> DataFrame:
+    """Per document of ``docs(doc_id, text)``: its runs, the one with the most periods, and digests of all runs and of the collapsed text.
+
+    Of runs with equally many periods the first is reported, and of those the one with the shortest period.
+    """
+    most = F.array_max(
+        F.transform("runs", lambda r: F.struct((r["length"] / r["period"]).alias("periods"), -r["start"], -r["period"], r.alias("run")))
+    )["run"]
+    line = lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n"))
+    return periodic_runs(docs).withColumn("most", most).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "most.start",
+        "most.length",
+        "most.period",
+        F.floor(1000 * F.col("most.length") / F.col("most.period")).alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform("runs", line), ""), 256).alias("runs_sha256"),
+        F.sha2("text", 256).alias("collapsed_sha256"),
+    )
+
+
+def whitened_vectors_job(spark: SparkSession, tables_dir: str, folder: str | None = None, components: int = 16) -> DataFrame:
+    """Coordinates of every vector of ``embeddings`` along the leading principal components, whitened.
+
+    Entries are taken in 64ths, rounded down and moved up by a million; those beyond 2^34 count as that.
+    """
+    finite = read_table(spark, tables_dir, "embeddings").where(all_finite("embedding"))
+    limit = F.lit(2.0**40)
+    whole = F.transform("embedding", lambda c: F.floor(F.greatest(-limit, F.least(limit, c.cast("double") * 64))) + F.lit(1_000_000))
+    rows = whiten(finite.select(F.col("vec_id").alias("id"), whole.alias("v")), components, folder or new_warehouse(spark, "whitening"))
+    return rows.withColumnRenamed("id", "vec_id")
+
+
+def language_job(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """The language of every document; every fifth key by its checksum is held out from learning."""
+    documents = read_table(spark, tables_dir, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    model = learn_languages(documents.where(~held_out), folder or new_warehouse(spark, "languages"))
+    return predict_languages(documents, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
