@@ -32,11 +32,21 @@ class _Float:
         self.text = text
 
 
+class _Int(int):
+    text: str
+
+
+def _int(text):
+    value = _Int(text)
+    value.text = text
+    return value
+
+
 def _no_constants(name):
     raise Bad(name)
 
 
-_DECODER = json.JSONDecoder(parse_float=_Float, parse_constant=_no_constants)
+_DECODER = json.JSONDecoder(parse_float=_Float, parse_int=_int, parse_constant=_no_constants)
 
 
 def is_blank(text: str) -> bool:
@@ -63,9 +73,7 @@ def _string_field(v):
         return "true" if v else "false"
     if isinstance(v, str):
         return v
-    if isinstance(v, int):
-        return str(v)
-    if isinstance(v, _Float):
+    if isinstance(v, (_Int, _Float)):
         return v.text
     raise Bad("object or array in a string field")
 
