@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 
+from tidemark.operators.refresh import read_result
 from tidemark.sources.tables import WEB_EVENT_SCHEMA
 from tidemark.streaming.refresh import DayRefresher
 
@@ -17,7 +18,7 @@ def _rows(spark, rows):
 
 
 def _table(spark, wh, name):
-    return sorted(tuple(r) for r in spark.read.parquet(f"{wh}/{name}").collect())
+    return sorted(tuple(r) for r in read_result(spark, wh, name).collect())
 
 
 def test_replay_and_late_rows(spark):
@@ -36,7 +37,7 @@ def test_replay_and_late_rows(spark):
     )
     refresher(first, 0)
     daily = _table(spark, wh, "daily_stats")
-    assert daily == [(3, 2, 10, 3, dt.date(2025, 3, 3))]
+    assert daily == [(dt.date(2025, 3, 3), 3, 2, 10, 3)]
     refresher(first, 0)
     assert _table(spark, wh, "daily_stats") == daily
     # A later batch: user a again on day 0 (not a new visitor), user d on day 1.
@@ -49,8 +50,8 @@ def test_replay_and_late_rows(spark):
     )
     refresher(second, 1)
     refresher(second, 1)
-    assert _table(spark, wh, "daily_stats") == [(1, 1, 4, 1, dt.date(2025, 3, 4)), (4, 2, 16, 4, dt.date(2025, 3, 3))]
-    pages = {(r["day"], r["page_url"]): (r["pv"], r["unique_users"]) for r in spark.read.parquet(f"{wh}/page_stats").collect()}
+    assert _table(spark, wh, "daily_stats") == [(dt.date(2025, 3, 3), 4, 2, 16, 4), (dt.date(2025, 3, 4), 1, 1, 4, 1)]
+    pages = {(r["day"], r["page_url"]): (r["pv"], r["unique_users"]) for r in read_result(spark, wh, "page_stats").collect()}
     assert pages == {
         (dt.date(2025, 3, 3), "/home"): (3, 1),
         (dt.date(2025, 3, 3), "/cart"): (2, 2),

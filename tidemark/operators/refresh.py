@@ -1,6 +1,7 @@
 """Building and refreshing the five result tables.
 
-The tables live in one warehouse folder:
+The tables live in one warehouse folder and are replaced by whole partitions,
+in one step each (see ``tidemark.sources.versions``):
 
 - ``daily_stats``, ``hourly_stats``, ``page_stats`` and ``funnel_stats``,
   partitioned by ``day``;
@@ -15,7 +16,6 @@ activity from d - horizon to d + horizon.
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +25,7 @@ from tidemark.functions.time import ts_range_for_days
 from tidemark.operators import funnel as FN
 from tidemark.operators import retention as R
 from tidemark.operators import traffic as T
-from tidemark.sources import store
+from tidemark.sources import store, versions
 
 TABLES = ("daily_stats", "hourly_stats", "page_stats", "funnel_stats", "user_retention")
 
@@ -56,12 +56,12 @@ def partition_column(table: str) -> str:
 def build_tables(ev: DataFrame, warehouse: str, horizon: int = 7) -> None:
     """Write all five result tables from scratch; any failed write raises."""
     for name, df in result_frames(ev, horizon).items():
-        store.write_table(df, f"{warehouse}/{name}", [partition_column(name)])
+        versions.replace(df, f"{warehouse}/{name}", partition_column(name))
 
 
 def read_result(spark: SparkSession, warehouse: str, table: str) -> DataFrame:
     """A result table with its columns in their documented order."""
-    return spark.read.parquet(f"{warehouse}/{table}").select(*COLUMNS[table])
+    return versions.read(spark, f"{warehouse}/{table}").select(*COLUMNS[table])
 
 
 def _days_predicate(days: list[dt.date]):
@@ -92,7 +92,7 @@ def refresh_days(spark: SparkSession, ev: DataFrame, warehouse: str, days: Itera
         "funnel_stats": FN.funnel_stats(chosen).where(wanted),
     }
     for name, df in frames.items():
-        store.refresh_partitions(spark, df, f"{warehouse}/{name}", "day", keys)
+        versions.replace(df, f"{warehouse}/{name}", "day", keys)
     refresh_retention(spark, ev, warehouse, days, horizon)
 
 
@@ -110,31 +110,10 @@ def refresh_retention(spark: SparkSession, ev: DataFrame, warehouse: str, days:
     if not base:
         return []
     rows = R.retention_for_base_days(ev, base, horizon)
-    store.refresh_partitions(spark, rows, f"{warehouse}/user_retention", "base_day", [d.isoformat() for d in base])
+    versions.replace(rows, f"{warehouse}/user_retention", "base_day", [d.isoformat() for d in base])
     return base
 
 
-def merge_by_key(fresh: DataFrame, stored: DataFrame, keys: list[str]) -> DataFrame:
-    """Fresh rows replace stored rows of the same key; stored keys absent from fresh are kept."""
-    kept = stored.join(fresh.select(*keys), keys, "left_anti")
-    return fresh.unionByName(kept.select(*fresh.columns))
-
-
-def upsert_table(spark: SparkSession, fresh: DataFrame, path: str, keys: list[str], partition_by: list[str] | None = None) -> DataFrame:
-    """Merge ``fresh`` into the table at ``path`` by ``keys`` and write it in place.
-
-    The merged table is written to a staging folder beside the table and
-    swapped in, so a failed write leaves the old table untouched. Running the
-    merge twice gives the same table.
-    """
-    stored = spark.read.parquet(path)
-    merged = merge_by_key(fresh, stored, keys)
-    staging = f"{path}._staging-{uuid.uuid4().hex[:12]}"
-    store.write_table(merged, staging, partition_by or [])
-    store.swap_in(spark, staging, path)
-    return spark.read.parquet(path).select(*fresh.columns)
-
-
 def tsv_lines(daily: DataFrame, hourly: DataFrame, pages: DataFrame) -> DataFrame:
     """kind, key and text line of the tab-separated copies of the three tables."""
     ymd = F.date_format("day", "yyyyMMdd")

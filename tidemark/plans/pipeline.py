@@ -22,7 +22,7 @@ from tidemark.operators import traffic as T
 from tidemark.sources import logs as L
 from tidemark.sources import logstore as LS
 from tidemark.sources import payloads as P
-from tidemark.sources import store
+from tidemark.sources import store, versions
 from tidemark.sources.tables import EVENT_FIELDS, ensure_checkpoint_dir, new_warehouse, read_table, read_web_events
 
 
@@ -192,7 +192,7 @@ def day_refresh_job(
     """
     wh = _warehouse(spark, "day-refresh", warehouse)
     ev = read_web_events(spark, tables_dir)
-    if not store.path_exists(spark, f"{wh}/daily_stats"):
+    if not versions.exists(spark, f"{wh}/daily_stats"):
         RF.build_tables(ev, wh)
     wanted = [_date(d) for d in days]
     RF.refresh_days(spark, ev, wh, wanted)
@@ -210,8 +210,8 @@ def retention_refresh_job(
     wh = _warehouse(spark, "retention-refresh", warehouse)
     ev = read_web_events(spark, tables_dir)
     path = f"{wh}/user_retention"
-    if not store.path_exists(spark, path):
-        store.write_table(user_retention(ev, horizon), path, ["base_day"])
+    if not versions.exists(spark, path):
+        versions.replace(user_retention(ev, horizon), path, "base_day")
     base = RF.refresh_retention(spark, ev, wh, [_date(d) for d in days], horizon)
     return RF.read_result(spark, wh, "user_retention").where(F.col("base_day").isin(*[F.lit(d) for d in base]))
 
@@ -220,20 +220,20 @@ def daily_stats_upsert_job(spark: SparkSession, tables_dir: str, warehouse: str
     """Merge fresh daily stats into the stored daily table by day, in place."""
     wh = _warehouse(spark, "daily-upsert", warehouse)
     path = f"{wh}/daily_stats"
-    if not store.path_exists(spark, path):
-        store.write_table(read_table(spark, tables_dir, "stored_daily_stats"), path, [])
-    fresh = T.daily_stats(read_web_events(spark, tables_dir))
-    return RF.upsert_table(spark, fresh, path, ["day"])
+    if not versions.exists(spark, path):
+        versions.replace(read_table(spark, tables_dir, "stored_daily_stats"), path, "day")
+    versions.merge(T.daily_stats(read_web_events(spark, tables_dir)), path, ["day"], "day")
+    return RF.read_result(spark, wh, "daily_stats")
 
 
 def page_stats_merge_job(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
     """Merge fresh per-page stats into the stored page table by (day, url), in place."""
     wh = _warehouse(spark, "page-merge", warehouse)
     path = f"{wh}/page_stats"
-    if not store.path_exists(spark, path):
-        store.write_table(read_table(spark, tables_dir, "stored_page_stats").dropDuplicates(), path, [])
-    fresh = T.page_stats(read_web_events(spark, tables_dir))
-    return RF.upsert_table(spark, fresh, path, ["day", "page_url"])
+    if not versions.exists(spark, path):
+        versions.replace(read_table(spark, tables_dir, "stored_page_stats").dropDuplicates(), path, "day")
+    versions.merge(T.page_stats(read_web_events(spark, tables_dir)), path, ["day", "page_url"], "day")
+    return RF.read_result(spark, wh, "page_stats")
 
 
 def stats_tsv_export_job(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:

@@ -1,35 +1,31 @@
-"""Result tables: Parquet folders partitioned by day, replaced partition by partition.
+"""Files and folders of tables: listing, moving, plain writes and sorted text copies.
 
-A refresh writes only the partitions it recomputed (dynamic partition
-overwrite), so reruns replace values and never add to them. A partition that
-must disappear is moved aside into the table's hidden ``_superseded``
-folder, which Spark's file listing skips; nothing is deleted. Whole-table
-replacement writes a staged copy and swaps folders with two renames.
+Tables whose partitions are replaced later are kept by ``tidemark.sources.versions``.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def _fs(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system of a path, and the path as it takes it."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
+    fs, p = file_system(spark, path)
     return bool(fs.exists(p))
 
 
 def rename(spark: SparkSession, src: str, dst: str) -> None:
-    fs, s = _fs(spark, src)
-    _, d = _fs(spark, dst)
+    fs, s = file_system(spark, src)
+    _, d = file_system(spark, dst)
     parent = d.getParent()
     if parent is not None and not fs.exists(parent):
         fs.mkdirs(parent)
@@ -39,7 +35,7 @@ def rename(spark: SparkSession, src: str, dst: str) -> None:
 
 def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
     """Values of the ``column=value`` folders directly under ``path``."""
-    fs, p = _fs(spark, path)
+    fs, p = file_system(spark, path)
     if not fs.exists(p):
         return []
     prefix = column + "="
@@ -53,7 +49,7 @@ def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
 
 def day_files(spark: SparkSession, path: str) -> dict[str, int]:
     """Data files in the ``day=...`` folders directly under ``path``, with their sizes in bytes."""
-    fs, pattern = _fs(spark, f"{path}/day=*/*")
+    fs, pattern = file_system(spark, f"{path}/day=*/*")
     files = {s.getPath(): s.getLen() for s in fs.globStatus(pattern) or [] if s.isFile()}
     return {p.toString(): n for p, n in files.items() if p.getName()[0] not in "._"}
 
@@ -67,56 +63,6 @@ def write_table(df: DataFrame, path: str, partition_by: Iterable[str] = ("day",)
     writer.parquet(path)
 
 
-def replace_partitions(df: DataFrame, path: str, partition_by: Iterable[str] = ("day",)) -> None:
-    """Write ``df``, replacing exactly the partitions that it has rows for."""
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*list(partition_by))
-        .parquet(path)
-    )
-
-
-def clear_partitions(spark: SparkSession, path: str, column: str, values: Iterable[str]) -> list[str]:
-    """Move the given partitions of a table aside; returns the values moved."""
-    present = set(partition_values(spark, path, column))
-    run = uuid.uuid4().hex[:12]
-    moved = []
-    for v in values:
-        if v in present:
-            rename(spark, f"{path}/{column}={v}", f"{path}/_superseded/{run}/{column}={v}")
-            moved.append(v)
-    return moved
-
-
-def refresh_partitions(
-    spark: SparkSession, df: DataFrame, path: str, column: str, values: Iterable[str]
-) -> None:
-    """Make the ``values`` partitions of a table hold exactly the rows of ``df``.
-
-    Partitions among ``values`` that ``df`` has no rows for are cleared;
-    other partitions of the table are left alone. ``df`` is checkpointed
-    first, so it is computed once for the write and the check.
-    """
-    values = list(values)
-    df = df.checkpoint(eager=True)
-    if not path_exists(spark, path):
-        write_table(df, path, [column])
-        return
-    replace_partitions(df, path, [column])
-    written = set(partition_values(spark, path, column))
-    have = {str(r[0]) for r in df.select(column).distinct().collect()}
-    stale = [v for v in values if v not in have and v in written]
-    clear_partitions(spark, path, column, stale)
-
-
-def swap_in(spark: SparkSession, staged: str, target: str) -> None:
-    """Replace the folder ``target`` by ``staged``; the old folder is kept beside it."""
-    if path_exists(spark, target):
-        rename(spark, target, f"{target}._superseded-{uuid.uuid4().hex[:12]}")
-    rename(spark, staged, target)
-
-
 def export_sorted_text(lines: DataFrame, path: str, key: str = "key", line: str = "line") -> None:
     """Write ``line`` as text, globally sorted by ``key`` (range-partitioned sort)."""
     lines.orderBy(F.col(key)).select(line).write.mode("errorifexists").text(path)

@@ -16,8 +16,9 @@ from pyspark.sql.streaming import StreamingQuery
 from tidemark.functions.time import utc_day
 from tidemark.operators.events import lenient_reason, strict_reason
 from tidemark.sources import payloads as P
+from tidemark.sources import versions
 from tidemark.sources.tables import EVENT_FIELDS, WEB_EVENT_FIELDS, ensure_checkpoint_dir
-from tidemark.streaming.sinks import upsert_batch, write_batch
+from tidemark.streaming.sinks import KEPT_VERSIONS, write_batch
 
 HOUR_MS = 3_600_000
 
@@ -125,7 +126,12 @@ class HourUpserter:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         day = F.date_from_unix_date(F.floor(F.col("hour_start_ms") / F.lit(24 * HOUR_MS)).cast("int"))
-        upsert_batch(batch.select(*QUALITY_COLUMNS, day.alias("day")), self.path, ["hour_start_ms"], "day")
+        rows = batch.select(*QUALITY_COLUMNS, day.alias("day"))
+        if versions.exists(batch.sparkSession, self.path):
+            versions.merge(rows, self.path, ["hour_start_ms"], "day")
+            versions.remove_replaced(batch.sparkSession, self.path, KEPT_VERSIONS)
+        else:
+            versions.replace(rows, self.path, "day")
 
 
 def start_quality_monitor(payloads: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:

@@ -31,9 +31,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.functions.rates import floor_mean
 from tidemark.functions.time import usable_time, utc_day, utc_hour
-from tidemark.sources import store
+from tidemark.sources import store, versions
 from tidemark.sources.tables import ensure_checkpoint_dir
-from tidemark.streaming.sinks import BATCH_COL, write_batch
+from tidemark.streaming.sinks import BATCH_COL, KEPT_VERSIONS, write_batch
 
 
 @dataclass(frozen=True)
@@ -123,7 +123,8 @@ class DayRefresher:
             floor_mean(F.coalesce("_s", F.lit(0)), F.col("_n")).alias("avg_duration"),
             F.col("pv").alias("total_events"),
         ).select(*grain.columns)
-        store.refresh_partitions(spark, out, f"{self.warehouse}/{name}", "day", [d.isoformat() for d in days])
+        versions.replace(out, f"{self.warehouse}/{name}", "day", [d.isoformat() for d in days])
+        versions.remove_replaced(spark, f"{self.warehouse}/{name}", KEPT_VERSIONS)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()

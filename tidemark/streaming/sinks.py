@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BATCH_COL = "batch"
+#: Versions of a table that stay readable while a stream keeps replacing it.
+KEPT_VERSIONS = 3
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: Sequence[str] = ()) -> None:
@@ -25,27 +27,3 @@ def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: Sequence[
         .partitionBy(*partition_by, BATCH_COL)
         .parquet(path)
     )
-
-
-def upsert_batch(fresh: DataFrame, path: str, keys: Sequence[str], partition_col: str) -> None:
-    """Merge ``fresh`` into the table at ``path``: fresh rows replace stored rows of the same key.
-
-    Only the partitions ``fresh`` touches are read and rewritten; stored keys
-    that ``fresh`` lacks are kept. Values are replaced, never added to, so a
-    replayed micro-batch leaves the table as it was.
-    """
-    from tidemark.operators.refresh import merge_by_key
-    from tidemark.sources import store
-
-    spark = fresh.sparkSession
-    fresh = fresh.checkpoint(eager=True)
-    touched = [r[0] for r in fresh.select(partition_col).distinct().collect()]
-    if not touched:
-        return
-    if store.path_exists(spark, path):
-        paths = [f"{path}/{partition_col}={v}" for v in touched]
-        present = [p for p in paths if store.path_exists(spark, p)]
-        if present:
-            stored = spark.read.option("basePath", path).parquet(*present).select(*fresh.columns)
-            fresh = merge_by_key(fresh, stored, list(keys))
-    store.refresh_partitions(spark, fresh, path, partition_col, [str(v) for v in touched])
