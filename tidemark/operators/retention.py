@@ -13,9 +13,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.time import ts_range_for_days, utc_day
+from tidemark.functions.time import epoch_day, floor_div, ts_range_for_days, utc_day
 from tidemark.operators.events import user_events
 
+#: Days in a bitmap: the bits of a BIGINT but for its sign.
+_BITS = 63
+
 
 def user_days(ev: DataFrame) -> DataFrame:
     """Distinct (user_id, day) pairs of user rows."""
@@ -69,11 +72,36 @@ def retention_from_day_sets(sets: DataFrame, horizon: int = 7) -> DataFrame:
     return pairs.groupBy("base_day", "active_day").agg(F.count(F.lit(1)).alias("users"))
 
 
+def _pairs_from_bitmaps(ev: DataFrame, horizon: int) -> DataFrame:
+    """Retention pairs from one bitmap per user and stretch of days.
+
+    A bitmap covers the base days of its stretch and the ``horizon`` days after them,
+    so days at the start of a stretch are also set in the bitmap before. Users with
+    equal bitmaps are counted before pairs are read off them.
+    """
+    stretch = _BITS - horizon
+    number, bit = floor_div(F.col("d"), stretch), F.pmod("d", F.lit(stretch))
+    own = F.struct(number.alias("stretch"), bit.alias("bit"))
+    before = F.when(bit < horizon, F.struct((number - 1).alias("stretch"), (bit + stretch).alias("bit")))
+    places = user_events(ev).select("user_id", epoch_day("ts_ms").alias("d")).select("user_id", F.explode(F.array_compact(F.array(own, before))).alias("p"))
+    flag = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("p.bit").cast("int"))
+    bitmaps = places.groupBy("user_id", "p.stretch").agg(F.bit_or(flag).alias("days")).groupBy("stretch", "days").agg(F.count("*").alias("n"))
+    active = lambda place: F.call_function("getbit", "days", place.cast("int")) == 1
+    bases = bitmaps.select("*", F.explode(F.sequence(F.lit(0), F.lit(stretch - 1))).alias("base")).where(active(F.col("base")))
+    pairs = bases.select("*", F.explode(F.sequence(F.lit(0), F.lit(horizon))).alias("later")).where(active(F.col("base") + F.col("later")))
+    day = lambda offset: F.date_from_unix_date((F.col("stretch") * stretch + offset).cast("int"))
+    counts = pairs.groupBy("stretch", "base", "later").agg(F.sum("n").alias("users"))
+    return counts.select(day(F.col("base")).alias("base_day"), day(F.col("base") + F.col("later")).alias("active_day"), "users")
+
+
 def user_retention(ev: DataFrame, horizon: int = 7) -> DataFrame:
     """Of the users active on each base day, how many are active 0..horizon days later.
 
     The cohort is everyone active on the base day; zero cells have no row.
+    Horizons too long for a bitmap are counted from sets of days.
     """
+    if 0 <= horizon <= _BITS // 2:
+        return _pairs_from_bitmaps(ev, horizon)
     return retention_from_day_sets(user_day_sets(ev), horizon)
 
 
@@ -88,10 +116,7 @@ def retention_for_base_days(ev: DataFrame, base_days: list[dt.date], horizon: in
         raise ValueError("no base days given")
     lo, hi = min(base_days), max(base_days) + dt.timedelta(days=horizon)
     window = ev.where(ts_range_for_days("ts_ms", lo, hi))
-    sets = user_day_sets(window)
-    wanted = F.array(*[F.lit(d) for d in sorted(set(base_days))])
-    rows = retention_from_day_sets(sets, horizon)
-    return rows.where(F.array_contains(wanted, F.col("base_day")))
+    return user_retention(window, horizon).where(F.col("base_day").isin(sorted(set(base_days))))
 
 
 def active_days_window(ev: DataFrame, day: dt.date, lookback: int = 7, ahead: int = 7) -> DataFrame:

@@ -38,9 +38,23 @@ def _warehouse(spark: SparkSession, job: str, warehouse: str | None) -> str:
 # ---------------------------------------------------------------- raw logs
 
 
-def log_parse_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed events of raw log lines; blank lines skipped, bad lines quarantined elsewhere."""
-    return L.parse_log_lines(read_table(spark, tables_dir, "log_lines"))
+def parse_logs(spark: SparkSession, lines: DataFrame, warehouse: str) -> DataFrame:
+    """Parse every line once into a stored table, and derive the quarantine and the line counts from it.
+
+    Returns the stored lines. ``<warehouse>/quarantine`` has the lines that failed, with
+    path, line number, text and reason; ``<warehouse>/line_counts`` has one row.
+    """
+    store.write_table(L.decode_log_lines(lines), f"{warehouse}/decoded_lines", ["kind"])
+    decoded = spark.read.parquet(f"{warehouse}/decoded_lines")
+    store.write_table(L.quarantined_lines(decoded), f"{warehouse}/quarantine", [])
+    store.write_table(decoded.agg(*L.line_counts()), f"{warehouse}/line_counts", [])
+    return decoded
+
+
+def log_parse_job(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Typed events of raw log lines; blank lines are counted and bad lines quarantined."""
+    decoded = parse_logs(spark, read_table(spark, tables_dir, "log_lines"), _warehouse(spark, "log-parse", warehouse))
+    return L.decoded_events(decoded).select("path", "line_no", *EVENT_FIELDS)
 
 
 def quality_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -53,13 +67,6 @@ def log_day_read_job(spark: SparkSession, tables_dir: str, start: str = "2025-03
     return L.read_log_day_lines(read_table(spark, tables_dir, "log_lines"), _date(start), _date(end))
 
 
-def decode_and_store_lines(spark: SparkSession, lines: DataFrame, warehouse: str) -> DataFrame:
-    """Parse every line once into ``<warehouse>/decoded_lines``, partitioned by kind."""
-    decoded = L.decode_log_lines(lines)
-    store.write_table(decoded, f"{warehouse}/decoded_lines", ["kind"])
-    return spark.read.parquet(f"{warehouse}/decoded_lines")
-
-
 def analytics_full_run(spark: SparkSession, lines: DataFrame, warehouse: str, horizon: int = 7) -> DataFrame:
     """The whole batch over raw log lines.
 
@@ -67,8 +74,7 @@ def analytics_full_run(spark: SparkSession, lines: DataFrame, warehouse: str, ho
     counters, the five result tables and the sorted text copies are all
     derived from it. Any failed write raises. Returns the daily table.
     """
-    decoded = decode_and_store_lines(spark, lines, warehouse)
-    L.quarantined_lines(decoded).write.mode("errorifexists").parquet(f"{warehouse}/quarantine")
+    decoded = parse_logs(spark, lines, warehouse)
     L.quality_report(decoded).write.mode("errorifexists").parquet(f"{warehouse}/quality_report")
     events = L.decoded_events(decoded).select(*EVENT_FIELDS)
     RF.build_tables(events, warehouse, horizon)
