@@ -98,6 +98,24 @@ def test_near_duplicates(spark, docs, tmp_path):
     assert near_duplicates.near_duplicates(docs.limit(0), str(tmp_path / "b")).count() == 0
 
 
+def test_edited_copies_are_found(spark, tmp_path):
+    """Recall against exact comparison of all pairs; texts are copies with ever more words changed."""
+    rng, texts = random.Random(11), {}
+    for k in range(60):
+        words = prose(500 + k, 150)
+        texts[2 * k] = list(words)
+        for at in rng.sample(range(150), k % 12):
+            words[at] = "changed"
+        texts[2 * k + 1] = words
+    grams = lambda words: Counter(tuple(words[i : i + 5]) for i in range(len(words) - 4))
+    alike = lambda a, b: 2 * (grams(a) & grams(b)).total() / (grams(a).total() + grams(b).total())
+    expected = {k for k in range(0, 120, 2) if alike(texts[k], texts[k + 1]) >= 0.8}
+    table = spark.createDataFrame([(k, " ".join(t)) for k, t in texts.items()], "doc_id long, text string")
+    got = {r.class_id for r in near_duplicates.near_duplicates(table, str(tmp_path / "e")).where("doc_id != class_id").collect()}
+    assert 20 < len(expected) < 55
+    assert got <= expected and len(got) >= 0.95 * len(expected)
+
+
 def test_chains_of_near_duplicates_are_one_class(spark, tmp_path, monkeypatch):
     """Each text is close to the next but not to the first; buckets span several blocks."""
     monkeypatch.setattr(near_duplicates, "BLOCK", 3)
@@ -200,12 +218,42 @@ def test_secrets_assigned_without_a_space(spark):
         1: "AWS_[secret]\nAWS_SECRET_ACCESS_KEY=[secret]\n",
         2: "Protocol=https;[secret];AccountKey=[secret]==;Suffix=example.org",
         3: "[secret]\nSIGNING=[secret]\nSESSION='[secret]'",
-        4: "see [secret] with [secret]",
+        4: "see sb://bus.example.org with [secret]",
         5: f"SIGNING={key}",
         6: page,
     }
 
 
+def test_plain_words_and_addresses_stay(spark):
+    text = "The secret: ingredients are fresh. Read https://example.org/recipes/soup today. password: hunter2x"
+    table = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    assert secret_scan.redact(table).first().text == text.replace("password: hunter2x", "[secret]")
+
+
+def test_archives_are_valid_and_linked(spark, tmp_path):
+    """Every record has the headers that the format demands, and a revisit names the id of its response."""
+    big = "é" * 600
+    pages = [(1, "http://a/", big), (2, None, big), (2, "u", "other " * 300), (3, "u", None), (3, "u", "x"), (None, "u", big)]
+    index = warc.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string"), str(tmp_path / "v"))
+    assert index.count() == len(pages)
+    records = []
+    for place in index.collect():
+        with open(place.file.removeprefix("file:"), "rb") as archive:
+            archive.seek(place.offset)
+            records.append(warc.parse_record(archive.read(place.length)))
+    headers = [r["headers"] for r in records]
+    for h in headers:
+        assert {"WARC-Type", "WARC-Record-ID", "WARC-Date", "Content-Length"} <= set(h)
+        assert re.fullmatch(r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ", h["WARC-Date"])
+    by_id = {h["WARC-Record-ID"]: h for h in headers}
+    assert len(by_id) == len(pages)
+    revisits = [h for h in headers if h["WARC-Type"] == "revisit"]
+    assert len(revisits) == 1
+    for h in revisits:
+        held = by_id[h["WARC-Refers-To"]]
+        assert held["WARC-Type"] == "response" and held["WARC-Payload-Digest"] == h["WARC-Payload-Digest"]
+
+
 def test_archives(spark, tmp_path):
     big = "é" * 600
     pages = [(1, "http://a/1 x", big), (2, None, big), (8, "u", big), (3, "u", None), (4, "u", "small"), (5, "u", "small")]

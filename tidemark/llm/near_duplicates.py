@@ -1,7 +1,8 @@
 """Near-duplicate documents by weighted MinHash of their word shingles.
 
-Documents are bags of five-word shingles; two are near duplicates if the
-overlap of their bags (smaller counts over larger counts) is at least 0.8.
+Documents are bags of five-word shingles. Two are near duplicates if their
+similarity, the shingles they share over the mean size of their bags, is at least
+0.8; the smaller counts over the larger ones are then at least two thirds.
 
 Signatures follow BagMinHash. Each shingle emits points in time at a rate equal
 to its count, each point naming one signature component, and a component keeps
@@ -36,8 +37,8 @@ from tidemark.llm.workers import provide_package
 
 SHINGLE_WORDS = 5
 BANDS, BAND_ROWS = 26, 5
-#: Overlap at which documents are near duplicates, as a fraction.
-SIMILAR = (4, 5)
+#: Smaller over larger counts at which documents are near duplicates, as a fraction; a similarity of 0.8.
+SIMILAR = (2, 3)
 #: Documents in a block of a bucket, about, and shingles multiplied at once.
 BLOCK, COLUMNS = 200, 16_384
 

@@ -20,6 +20,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.sources.tables import ensure_checkpoint_dir
+
 #: Characters between the starts of parts that belong together.
 SCOPE = 400
 
@@ -57,6 +59,9 @@ COMPLEMENTS = {"secret": ("identity", "endpoint"), "identity": ("secret",), "end
 #: A text without any of these has no secret or identity part, and nothing to link.
 TRIGGER = r"(?i:passw|secret|token|api_?key|key_?id|account_?name|client_?id|username|login)|AKIA[A-Z0-9]{16}|[0-9a-f]{24}|(?<![A-Za-z0-9/+_-])[A-Za-z0-9/+_-]{32}"
 
+#: An assignment whose value is one word of letters, at most its first a capital, or such words with hyphens.
+PLAIN_WORD = r"[:=]\x20*[\"']?[A-Za-z]?[a-z]+(?:-[a-z]+)*[.-]*$"
+
 _KEY = ("doc_id", "_text_key")
 
 
@@ -128,10 +133,12 @@ def scan_secrets(docs: DataFrame) -> DataFrame:
     """One row per document: ``doc_id`` and ``spans``, an array of (start, kind, stop) in order.
 
     ``kind`` is the place in ``KINDS``. Only keys, hashes and matches are
-    shuffled, never texts.
+    shuffled, never texts. The parts are checkpointed, so that each text is
+    searched once, however often they are joined.
     """
+    ensure_checkpoint_dir(docs.sparkSession)
     spans = (
-        link_parts(find_parts(docs))
+        link_parts(find_parts(docs).checkpoint())
         .groupBy(*_KEY)
         .agg(F.sort_array(F.collect_list(F.struct("start", "kind", "stop"))).alias("spans"))
     )
@@ -151,12 +158,20 @@ def spans_text(spans: Column, base_only: bool = False) -> Column:
 
 
 def redact(docs: DataFrame, placeholder: str = "[secret]") -> DataFrame:
-    """``docs`` with every reported span replaced; texts without one, and all other columns, stay as they are."""
+    """``docs`` with secrets and identities replaced; texts without one, and all other columns, stay as they are.
+
+    Addresses of services stay, and so do assigned values that are plain words ("the secret: patience").
+    """
     found = scan_secrets(docs).where(F.size("spans") > 0).distinct().alias("s")
     d = docs.withColumn("_text_key", F.xxhash64(F.coalesce("text", F.lit("")))).alias("d")
     same = F.col("d.doc_id").eqNullSafe(F.col("s.doc_id")) & (F.col("d._text_key") == F.col("s._text_key"))
     text = F.col("d.text")
     start = F.struct(F.lit("").alias("out"), F.lit(0).cast("long").alias("at"))
+    names = {kind.name: k for k, kind in enumerate(KINDS)}
+
+    def worth_cutting(span: Column) -> Column:
+        match = F.substring(text, (span["start"] + 1).cast("int"), (span["stop"] - span["start"]).cast("int"))
+        return (span["kind"] != names["endpoint"]) & ((span["kind"] != names["assign"]) | ~match.rlike(PLAIN_WORD))
 
     def step(done: Column, span: Column) -> Column:
         gap = F.substring(text, (done["at"] + 1).cast("int"), F.greatest(span["start"] - done["at"], F.lit(0)).cast("int"))
@@ -164,6 +179,6 @@ def redact(docs: DataFrame, placeholder: str = "[secret]") -> DataFrame:
         return F.struct(F.concat(done["out"], piece).alias("out"), F.greatest(done["at"], span["stop"]).alias("at"))
 
     finish = lambda done: F.concat(done["out"], F.substring(text, (done["at"] + 1).cast("int"), F.length(text)))
-    clean = F.when(F.col("s.spans").isNull(), text).otherwise(F.aggregate("s.spans", start, step, finish))
+    clean = F.when(F.col("s.spans").isNull(), text).otherwise(F.aggregate(F.filter("s.spans", worth_cutting), start, step, finish))
     columns = [clean.alias("text") if c == "text" else F.col(f"d.`{c}`") for c in docs.columns]
     return d.join(found, same, "left").select(columns)

@@ -8,21 +8,24 @@ else of the archives is touched.
 
 Payloads of at least ``SMALLEST_SHARED`` bytes are stored once: of the pages
 with equal payloads the one with the largest ``page_id`` is a response and
-the others are revisits that name it. A null page counts as empty; a null URL
-leaves the header out. Null keys are written as responses. Further columns are
-ignored. An empty table gives an empty index.
+the others are revisits that name its record. A record's id holds the page's key and
+payload digest. Pages with one key but different payloads have a record each, and so do
+repeated rows, whose records are equal. A null page counts as empty; a null URL leaves the
+header out. Null keys are written as responses. Further columns are ignored. An empty
+table gives an empty index.
 """
 
 from __future__ import annotations
 
 import base64
+import datetime as dt
 import gzip
 import zlib
 from collections.abc import Iterator
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.storage import create_folder, new_file, open_input, open_output, qualified
@@ -45,57 +48,66 @@ _INDEX_ARROW = pa.schema(
 )
 
 
+def _payload() -> Column:
+    return F.encode(F.coalesce("html", F.lit("")), "UTF-8")
+
+
 def find_shared_payloads(pages: DataFrame) -> DataFrame:
-    """``page_id`` and ``refers_to`` for every page whose payload another page's record holds.
+    """``page_id``, payload ``digest`` and ``refers_to`` for every page whose payload another page's record holds.
 
     Only keys and digests are shuffled. The responses of shared payloads are
     checkpointed before the join, so that a digest that many pages share can
     be split over tasks.
     """
     ensure_checkpoint_dir(pages.sparkSession)
-    payload = F.encode(F.coalesce("html", F.lit("")), "UTF-8")
-    keyed = pages.where(F.col("page_id").isNotNull() & (F.octet_length(payload) >= SMALLEST_SHARED)).select(
-        "page_id", F.unhex(F.sha1(payload)).alias("digest")
+    keyed = pages.where(F.col("page_id").isNotNull() & (F.octet_length(_payload()) >= SMALLEST_SHARED)).select(
+        "page_id", F.unhex(F.sha1(_payload())).alias("digest")
     )
     responses = keyed.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("n"))
     shared = responses.where("n > 1").drop("n").checkpoint()
-    return keyed.join(shared, "digest").where("page_id < refers_to").select("page_id", "refers_to").distinct()
+    return keyed.join(shared, "digest").where("page_id < refers_to").select("page_id", "digest", "refers_to").distinct()
+
+
+def record_id(page_id: int | None, digest: str) -> str:
+    return f"<urn:x-page:{'' if page_id is None else page_id}:{digest}>"
 
 
-def _record(kind: str, url: str | None, digest: str, refers_to: int | None, payload: bytes) -> bytes:
+def _record(kind: str, page: dict, digest: str, written: str, payload: bytes) -> bytes:
     """One record: WARC headers, then the HTTP response (for a revisit, only its headers)."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     body = http if kind == "revisit" else http + payload
-    headers = ["WARC/1.1", f"WARC-Type: {kind}"]
-    if url is not None:
-        headers.append(f"WARC-Target-URI: {quote(url, safe=':/?#[]@!$&()*+,;=%~')}")
+    headers = ["WARC/1.1", f"WARC-Type: {kind}", f"WARC-Record-ID: {record_id(page['page_id'], digest)}", f"WARC-Date: {written}"]
+    if page["url"] is not None:
+        headers.append(f"WARC-Target-URI: {quote(page['url'], safe=':/?#[]@!$&()*+,;=%~')}")
     headers.append(f"WARC-Payload-Digest: sha1:{base64.b32encode(bytes.fromhex(digest)).decode()}")
     if kind == "revisit":
         headers.append("WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest")
-        headers.append(f"WARC-Refers-To: <urn:page:{refers_to}>")
+        headers.append(f"WARC-Refers-To: {record_id(page['refers_to'], digest)}")
     headers += ["Content-Type: application/http; msgtype=response", f"Content-Length: {len(body)}"]
     return "\r\n".join(headers).encode() + b"\r\n\r\n" + body + b"\r\n\r\n"
 
 
 def write_archives(pages: DataFrame, folder: str) -> DataFrame:
-    """Write ``pages(page_id, url, html)`` as archives below ``folder`` and return their index."""
+    """Write ``pages(page_id, url, html)`` as archives below ``folder`` and return their index.
+
+    All records have the time of this call as their date.
+    """
     spark = pages.sparkSession
     provide_package(spark)
     folder = qualified(spark, folder)
     create_folder(f"{folder}/archives")
+    written = dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        import hashlib
-
         out, file, at = None, "", 0
         for batch in batches:
             rows = []
             for k in range(batch.num_rows):
                 page = {name: batch.column(name)[k].as_py() for name in batch.schema.names}
                 payload = (page["html"] or "").encode()
-                digest = hashlib.sha1(payload).hexdigest()
+                digest = page["digest"].hex()
                 kind = "response" if page["refers_to"] is None else "revisit"
-                member = gzip.compress(_record(kind, page["url"], digest, page["refers_to"], payload), 6, mtime=0)
+                member = gzip.compress(_record(kind, page, digest, written, payload), 6, mtime=0)
                 if out is None or at >= FILE_BYTES:
                     if out is not None:
                         out.close()
@@ -120,7 +132,8 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
         if out is not None:
             out.close()
 
-    linked = pages.select("page_id", "url", "html").join(find_shared_payloads(pages), "page_id", "left")
+    keyed = pages.select("page_id", "url", "html", F.unhex(F.sha1(_payload())).alias("digest"))
+    linked = keyed.join(find_shared_payloads(pages), ["page_id", "digest"], "left")
     linked.mapInArrow(write, _INDEX).write.parquet(f"{folder}/index")
     return spark.read.parquet(f"{folder}/index")
 
@@ -180,7 +193,7 @@ def read_archives(index: DataFrame, with_payload: bool = True) -> DataFrame:
                                 {
                                     "page_id": place["page_id"],
                                     "record_type": headers["WARC-Type"],
-                                    "refers_to": int(headers["WARC-Refers-To"][len("<urn:page:") : -1]) if revisit else None,
+                                    "refers_to": int(headers["WARC-Refers-To"].split(":")[2]) if revisit else None,
                                     "payload_digest": stored if revisit else hashlib.sha1(payload).hexdigest(),
                                     "payload_bytes": int(record["http"]["Content-Length"]) if revisit else len(payload),
                                     "payload": payload if with_payload and not revisit else None,
