@@ -28,7 +28,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.storage import stored
@@ -172,6 +172,21 @@ def join_classes(labels: DataFrame, links: DataFrame, folder: str) -> DataFrame:
     return stored(labels.join(least.toDF("label", "low"), "label", "left").select("id", F.coalesce("low", "label").alias("label")), folder)
 
 
+def contract_links(ids: DataFrame, links: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+    """First labels for ``ids(doc_id)``, and fewer links (a, b) that join the same documents.
+
+    A document in a large group has a link from each of its buckets. It takes the
+    smallest document it is linked to as its label, and its other links are moved to
+    that one, where those of the whole group fall together.
+    """
+    down = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct()
+    down = stored(down.withColumn("low", F.min("b").over(Window.partitionBy("a"))), folder)
+    first = down.where("b = low").select("a", "b")
+    moved = down.where("b != low").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
+    labels = ids.select(F.col("doc_id").alias("id")).join(first.toDF("id", "low"), "id", "left")
+    return stored(labels.select("id", F.coalesce("low", "id").alias("label")), folder), stored(first.union(moved), folder)
+
+
 def near_duplicates(docs: DataFrame, folder: str) -> DataFrame:
     """One row per document: ``doc_id`` and ``class_id``, the smallest ``doc_id`` of its near duplicates.
 
@@ -186,7 +201,6 @@ def near_duplicates(docs: DataFrame, folder: str) -> DataFrame:
     entries = stored(entries.join(shared, "bucket").select("bucket", "id", "size"), folder)
     involved = stored(entries.select(F.col("id").alias("doc_id")).distinct(), folder)
     bags = stored(shingle_sets(docs.join(involved, "doc_id", "left_semi").dropDuplicates(["doc_id"])), folder)
-    labels = involved.select(F.col("doc_id").alias("id"), F.col("doc_id").alias("label"))
 
     leaders = stored(entries.groupBy("bucket").agg(F.min(F.struct("id", "size")).alias("lead")), folder)
     led = entries.join(leaders, "bucket").where("id != lead.id")
@@ -195,7 +209,7 @@ def near_duplicates(docs: DataFrame, folder: str) -> DataFrame:
     found = pairs.join(near, ["id", "lead"]).select("bucket", "id", F.lit(True).alias("found"))
     members = led.select("bucket", "id").join(found, ["bucket", "id"], "left")
     members = stored(members.select("bucket", "id", F.coalesce("found", F.lit(False)).alias("placed")), folder)
-    links = near.toDF("a", "b").union(compare_in_blocks(members, bags, folder))
+    labels, links = contract_links(involved, near.toDF("a", "b").union(compare_in_blocks(members, bags, folder)), folder)
     labels = join_classes(labels, links, folder)
 
     classes = stored(copies.join(labels, "id", "left").select("copy", F.coalesce("label", "id").alias("class_id")), folder)
