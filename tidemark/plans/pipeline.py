@@ -114,7 +114,7 @@ def log_relayout(spark: SparkSession, lines: DataFrame, target: str, quarantine:
         untimed = events.where(~usable_time("ts_ms")).select(
             "path", "line_no", F.col("line").alias("text"), F.lit("no usable time").alias("reason")
         )
-        L.quarantined_lines(staged).unionByName(untimed).write.mode("errorifexists").parquet(quarantine)
+        L.quarantined_lines(staged.drop("folder_day")).unionByName(untimed).write.mode("errorifexists").parquet(quarantine)
     finally:
         staged.unpersist()
     written = spark.read.parquet(target)
