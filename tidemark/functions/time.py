@@ -82,6 +82,16 @@ def hour_in_zone(ts: Column | str, tz: str = "UTC") -> Column:
     return F.hour(local_timestamp(ts, tz))
 
 
+def local_ms(ts: Column | str, tz: str) -> Column:
+    """Wall-clock time of ``ts`` in ``tz``, as the epoch milliseconds at which UTC clocks show it.
+
+    UTC day and hour buckets of the result are the local ones of ``ts``. Null when the time is unusable.
+    """
+    local = local_timestamp(ts, tz)
+    seconds = F.hour(local) * F.lit(3600) + F.minute(local) * F.lit(60) + F.second(local)
+    return day_start_ms(local.cast("date")) + seconds * F.lit(1000) + F.pmod(_col(ts), F.lit(1000))
+
+
 def ts_range_for_days(ts: Column | str, first_day, last_day) -> Column:
     """Predicate on raw ``ts_ms`` selecting UTC days ``first_day..last_day``.
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.text import is_blank
-from tidemark.functions.time import MAX_TS_MS, MIN_TS_MS, day_in_zone, hour_in_zone, usable_time, utc_day, utc_hour
+from tidemark.functions.time import MAX_TS_MS, MIN_TS_MS, day_in_zone, hour_in_zone, is_utc, local_ms, usable_time, utc_day, utc_hour
 from tidemark.sources.tables import EVENT_FIELDS, WEB_EVENT_FIELDS
 
 
@@ -30,6 +30,11 @@ def timed_events(ev: DataFrame) -> DataFrame:
     return ev.where(usable_time("ts_ms"))
 
 
+def in_zone(ev: DataFrame, tz: str) -> DataFrame:
+    """Events with ``ts_ms`` moved to the wall clock of ``tz``, so that all UTC metrics count local days and hours."""
+    return ev if is_utc(tz) else ev.withColumn("ts_ms", local_ms("ts_ms", tz))
+
+
 def with_day(ev: DataFrame, tz: str = "UTC") -> DataFrame:
     return ev.withColumn("day", day_in_zone("ts_ms", tz))
 

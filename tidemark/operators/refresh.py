@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,7 @@ from tidemark.functions.time import ts_range_for_days
 from tidemark.operators import funnel as FN
 from tidemark.operators import retention as R
 from tidemark.operators import traffic as T
+from tidemark.operators.events import in_zone
 from tidemark.sources import store, versions
 
 TABLES = ("daily_stats", "hourly_stats", "page_stats", "funnel_stats", "user_retention")
@@ -53,15 +55,46 @@ def partition_column(table: str) -> str:
     return "base_day" if table == "user_retention" else "day"
 
 
-def build_tables(ev: DataFrame, warehouse: str, horizon: int = 7) -> None:
-    """Write all five result tables from scratch; any failed write raises."""
-    for name, df in result_frames(ev, horizon).items():
-        versions.replace(df, f"{warehouse}/{name}", partition_column(name))
+def build_tables(ev: DataFrame, warehouse: str, horizon: int = 7, tz: str = "UTC", tables: Iterable[str] = TABLES) -> None:
+    """Write the result tables from scratch, by the days and hours of ``tz``; any failed write raises."""
+    frames = result_frames(in_zone(ev, tz), horizon)
+    for name in tables:
+        versions.replace(frames[name], f"{warehouse}/{name}", partition_column(name), whole=True)
 
 
-def read_result(spark: SparkSession, warehouse: str, table: str) -> DataFrame:
-    """A result table with its columns in their documented order."""
-    return versions.read(spark, f"{warehouse}/{table}").select(*COLUMNS[table])
+def read_result(
+    spark: SparkSession, warehouse: str, table: str, start: dt.date | None = None, end: dt.date | None = None
+) -> DataFrame:
+    """A result table with its columns in their documented order; with bounds, only the files of those days are read."""
+    path = f"{warehouse}/{table}"
+    if start is None and end is None:
+        return versions.read(spark, path).select(*COLUMNS[table])
+    return versions.read_range(spark, path, start and start.isoformat(), end and end.isoformat()).select(*COLUMNS[table])
+
+
+def keyed_rows(spark: SparkSession, warehouse: str) -> DataFrame:
+    """All result tables as rows of one key-value store: table, key, events, users and mean dwell time.
+
+    Keys start with the day (yyyyMMdd), so a scan of a key range reads a range of days.
+    """
+    ymd = lambda day: F.date_format(day, "yyyyMMdd")
+    none = F.lit(None).cast("long")
+    parts = {
+        "daily_stats": (ymd("day"), "pv", "uv", "avg_duration"),
+        "hourly_stats": (F.concat(ymd("day"), F.lpad(F.col("hour").cast("string"), 2, "0")), "pv", "uv", none),
+        "page_stats": (F.concat(ymd("day"), F.lit("_"), "page_url"), "pv", "unique_users", "avg_duration"),
+        "funnel_stats": (F.concat(ymd("day"), F.lit("_"), F.col("step").cast("string")), none, "users", none),
+        "user_retention": (F.concat(ymd("base_day"), F.lit("_"), ymd("active_day")), none, "users", none),
+    }
+    names = ("row_key", "events", "users", "avg_duration")
+    column = lambda c: F.col(c) if isinstance(c, str) else c
+    return reduce(
+        DataFrame.unionByName,
+        [
+            read_result(spark, warehouse, table).select(F.lit(table).alias("stats_table"), *[column(c).alias(n) for c, n in zip(values, names)])
+            for table, values in parts.items()
+        ],
+    )
 
 
 def _days_predicate(days: list[dt.date]):

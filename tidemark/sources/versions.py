@@ -76,19 +76,32 @@ def read(spark: SparkSession, path: str, values: Iterable[str] | None = None) ->
     version = newest(spark, path)
     if version is None:
         raise FileNotFoundError(f"no table at {path}")
-    wanted = version.folders if values is None else {v: version.folders[v] for v in map(str, values) if v in version.folders}
+    return _open(spark, path, version, version.folders if values is None else map(str, values))
+
+
+def _open(spark: SparkSession, path: str, version: Version, values: Iterable[str]) -> DataFrame:
+    wanted = {v: version.folders[v] for v in values if v in version.folders}
     if not wanted:
         return spark.createDataFrame([], version.schema)
     data = spark.read.schema(version.schema).option("basePath", f"{path}/data")
     return data.parquet(*(f"{path}/data/{folder}" for folder in wanted.values())).select(*version.schema.names)
 
 
-def replace(df: DataFrame, path: str, column: str, values: Iterable[str] | None = None) -> list[str]:
+def read_range(spark: SparkSession, path: str, first: str | None = None, last: str | None = None) -> DataFrame:
+    """The partitions whose values lie from ``first`` to ``last``, both included; no other files are opened."""
+    version = newest(spark, path)
+    if version is None:
+        raise FileNotFoundError(f"no table at {path}")
+    inside = [v for v in version.folders if v != NO_VALUE and (first is None or first <= v) and (last is None or v <= last)]
+    return _open(spark, path, version, inside)
+
+
+def replace(df: DataFrame, path: str, column: str, values: Iterable[str] | None = None, whole: bool = False) -> list[str]:
     """Replace partitions of a table by the rows of ``df``; creates the table if there is none.
 
     ``values`` names the partitions to replace: those without rows are cleared.
     Without it, the ones that ``df`` has rows for are. Other partitions stay as they
-    are. ``df`` may read the table itself. Returns the values that have rows now.
+    are, unless ``whole`` asks for a table of ``df`` alone. ``df`` may read the table itself. Returns the values that have rows now.
     """
     spark = df.sparkSession
     before = newest(spark, path)
@@ -99,7 +112,7 @@ def replace(df: DataFrame, path: str, column: str, values: Iterable[str] | None
     cleared = set(written if values is None else map(str, values))
     if not cleared.issuperset(written):
         raise ValueError(f"rows outside of the partitions to replace: {sorted(set(written) - cleared)[:5]}")
-    kept = {v: folder for v, folder in before.folders.items() if v not in cleared} if before else {}
+    kept = {v: folder for v, folder in before.folders.items() if v not in cleared} if before and not whole else {}
     folders = kept | {v: f"{write}/{column}={v}" for v in written}
     schema = before.schema if before else T.StructType([T.StructField(f.name, f.dataType) for f in df.schema])
     _publish(spark, path, Version(before.number + 1 if before else 1, column, schema, dict(sorted(folders.items()))))
