@@ -9,6 +9,8 @@ output: nothing is lost or doubled.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -50,25 +52,38 @@ def rejections(decoded: DataFrame) -> DataFrame:
 
 
 class PayloadLander:
-    """``foreachBatch`` sink: accepted events to the day-partitioned log, rejections beside it."""
+    """``foreachBatch`` sink: accepted events to the day-partitioned log, rejections beside it.
+
+    ``also`` is a further sink, which gets the accepted events of each batch.
+    """
 
-    def __init__(self, log_path: str, rejects_path: str):
+    def __init__(self, log_path: str, rejects_path: str, also: Callable[[DataFrame, int], None] | None = None):
         self.log_path = log_path
         self.rejects_path = rejects_path
+        self.also = also
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         decoded = P.decode_payloads(batch).persist()
         try:
             write_batch(accepted_events(decoded), self.log_path, batch_id, ["day"])
             write_batch(rejections(decoded), self.rejects_path, batch_id)
+            if self.also is not None:
+                self.also(accepted_events(decoded), batch_id)
         finally:
             decoded.unpersist()
 
 
-def start_payload_ingest(payloads: DataFrame, log_path: str, rejects_path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+def start_payload_ingest(
+    payloads: DataFrame,
+    log_path: str,
+    rejects_path: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    also: Callable[[DataFrame, int], None] | None = None,
+) -> StreamingQuery:
     """Start landing a stream of posted requests; returns the running query."""
     ensure_checkpoint_dir(payloads.sparkSession)
-    writer = payloads.writeStream.foreachBatch(PayloadLander(log_path, rejects_path)).option("checkpointLocation", checkpoint)
+    writer = payloads.writeStream.foreachBatch(PayloadLander(log_path, rejects_path, also)).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"processingTime": "1 minute"})).queryName("payload_ingest").start()
 
 

@@ -6,8 +6,8 @@ in proportion to its own rows and to the days it touches, never to the
 whole event log:
 
 1. the batch's rows are reduced to one partial row per table key (day,
-   day and hour, or day and page): page views and the sum and count of
-   known dwell times;
+   day and hour, day and page, or day and funnel step): page views and the
+   sum and count of known dwell times;
 2. distinct users are counted exactly through a "seen" table of
    (key, user) pairs: a pair is new when no other batch has written it,
    and each partial row carries its number of new pairs;
@@ -29,6 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tidemark.functions.funnel import funnel_step, step_url
 from tidemark.functions.rates import floor_mean
 from tidemark.functions.time import usable_time, utc_day, utc_hour
 from tidemark.sources import store, versions
@@ -50,6 +51,7 @@ GRAINS: dict[str, Grain] = {
     "daily_stats": Grain(("day",), "user_id", "uv", ("day", "pv", "uv", "avg_duration", "total_events")),
     "hourly_stats": Grain(("day", "hour"), "user_id", "uv", ("day", "hour", "pv", "uv", "total_events")),
     "page_stats": Grain(("day", "page_url"), "page_url", "unique_users", ("day", "page_url", "pv", "avg_duration", "unique_users")),
+    "funnel_stats": Grain(("day", "step"), "user_id", "users", ("day", "step", "url", "users")),
 }
 
 
@@ -60,6 +62,10 @@ def _keyed(batch: DataFrame, grain: Grain) -> DataFrame:
         cols.append(utc_hour("ts_ms").alias("hour"))
     if "page_url" in grain.keys:
         cols.append(F.col("page_url"))
+    if "step" in grain.keys:  # a page counts for its own step and all before it
+        deepest = funnel_step("page_url")
+        rows = rows.where(deepest.isNotNull())
+        cols.append(F.explode(F.sequence(F.lit(0), deepest)).alias("step"))
     return rows.select(*cols, "user_id", "duration_ms")
 
 
@@ -122,6 +128,7 @@ class DayRefresher:
             F.col(grain.users),
             floor_mean(F.coalesce("_s", F.lit(0)), F.col("_n")).alias("avg_duration"),
             F.col("pv").alias("total_events"),
+            *([step_url("step").alias("url")] if "step" in keys else []),
         ).select(*grain.columns)
         versions.replace(out, f"{self.warehouse}/{name}", "day", [d.isoformat() for d in days])
         versions.remove_replaced(spark, f"{self.warehouse}/{name}", KEPT_VERSIONS)
