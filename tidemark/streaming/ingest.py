@@ -18,9 +18,9 @@ from pyspark.sql.streaming import StreamingQuery
 from tidemark.functions.time import utc_day
 from tidemark.operators.events import lenient_reason, strict_reason
 from tidemark.sources import payloads as P
-from tidemark.sources import versions
+from tidemark.sources import store, versions
 from tidemark.sources.tables import EVENT_FIELDS, WEB_EVENT_FIELDS, ensure_checkpoint_dir
-from tidemark.streaming.sinks import KEPT_VERSIONS, write_batch
+from tidemark.streaming.sinks import BATCH_COL, KEPT_VERSIONS, write_batch
 
 HOUR_MS = 3_600_000
 
@@ -161,20 +161,36 @@ def start_quality_monitor(payloads: DataFrame, path: str, checkpoint: str, trigg
     return writer.trigger(**(trigger or {"processingTime": "1 minute"})).queryName("quality_monitor").start()
 
 
+class DedupLander:
+    """``foreachBatch`` sink: rows that equal no earlier row, to a log partitioned by event day.
+
+    Equal rows have the same arrival time. So a batch is compared only with the part of
+    the log whose arrival times lie in its own range, which the Parquet reader finds
+    without reading the rest.
+    """
+
+    def __init__(self, log_path: str):
+        self.log_path = log_path
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        arrival = F.col("received_ms")
+        first, last, unknown = batch.agg(F.min(arrival), F.max(arrival), F.count_if(arrival.isNull())).first()
+        rows = batch.select(*WEB_EVENT_FIELDS, F.lit(False).alias("landed"))
+        if store.path_exists(spark, self.log_path):
+            same_arrival = arrival.between(first, last) | arrival.isNull() if unknown else arrival.between(first, last)
+            log = spark.read.schema(rows.drop("landed").schema.add(BATCH_COL, "long")).parquet(self.log_path)
+            earlier = log.where(same_arrival & (F.col(BATCH_COL) != batch_id))
+            rows = rows.union(earlier.select(*WEB_EVENT_FIELDS, F.lit(True)))
+        new = rows.groupBy(*WEB_EVENT_FIELDS).agg(F.bool_or("landed").alias("landed")).where("NOT landed").drop("landed")
+        write_batch(new.withColumn("day", utc_day("ts_ms")).hint("rebalance", "day"), self.log_path, batch_id, ["day"])
+
+
 def start_dedup_landing(events: DataFrame, log_path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Land the event stream by event day, dropping rows equal to any earlier row.
 
-    The set of rows seen so far is Structured Streaming state, hash
-    partitioned over the shuffle partitions and checkpointed with the
-    query; the file sink commits each batch once, so a restart writes no row
+    A batch that is run again after a restart replaces its own rows, so none is written
     twice. Rows without a usable time land under a null day.
     """
-    kept = events.dropDuplicates(WEB_EVENT_FIELDS).withColumn("day", utc_day("ts_ms"))
-    writer = (
-        kept.writeStream.format("parquet")
-        .outputMode("append")
-        .partitionBy("day")
-        .option("path", log_path)
-        .option("checkpointLocation", checkpoint)
-    )
+    writer = events.writeStream.foreachBatch(DedupLander(log_path)).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"processingTime": "1 minute"})).queryName("dedup_landing").start()

@@ -10,9 +10,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.sources import store
+
 BATCH_COL = "batch"
 #: Versions of a table that stay readable while a stream keeps replacing it.
 KEPT_VERSIONS = 3
@@ -27,3 +29,9 @@ def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: Sequence[
         .partitionBy(*partition_by, BATCH_COL)
         .parquet(path)
     )
+
+
+def batch_days(spark: SparkSession, path: str, batch_id: int) -> list[str]:
+    """Days for which a micro-batch has rows in a table written by day and batch."""
+    files, pattern = store.file_system(spark, f"{path}/day=*/{BATCH_COL}={int(batch_id)}")
+    return sorted(found.getPath().getParent().getName().removeprefix("day=") for found in files.globStatus(pattern) or [])
