@@ -5,8 +5,9 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 
-from tidemark.operators.refresh import read_result
+from tidemark.operators.refresh import TABLES, build_tables, read_result
 from tidemark.sources.tables import WEB_EVENT_SCHEMA
+from tidemark.streaming import ingest
 from tidemark.streaming.refresh import DayRefresher
 
 DAY = 86_400_000
@@ -57,3 +58,33 @@ def test_replay_and_late_rows(spark):
         (dt.date(2025, 3, 3), "/cart"): (2, 2),
         (dt.date(2025, 3, 4), "/home"): (1, 1),
     }
+
+
+def test_all_tables_after_late_rows_and_a_replay(spark, tmp_path):
+    # Made-up events: "a" comes back a week later, then a late row of "b" on the first day and one in the year 1.
+    row = lambda user, page, ts: (user, "page_view", page, None, None, None, ts, None, D0)
+    batches = [
+        [row("a", "/home", D0), row("a", "/checkout", D0 + 7 * DAY), row("b", "/cart", D0 + 7 * DAY)],
+        [row("b", "/products", D0 + 5), row("c", None, -62_135_596_800_000), row("a", "/home", D0 + 3_600_000)],
+    ]
+    everything = [r for batch in batches for r in batch]
+    refresher = DayRefresher(str(tmp_path / "stream"), TABLES)
+    for number, batch in enumerate(batches):
+        refresher(_rows(spark, batch), number)
+        refresher(_rows(spark, batch), number)
+    build_tables(_rows(spark, everything), str(tmp_path / "batch"))
+    for table in TABLES:
+        got = [sorted(map(str, _table(spark, str(tmp_path / folder), table))) for folder in ("stream", "batch")]
+        assert got[0] == got[1], table
+
+
+def test_repeats_land_once_without_streaming_state(spark, tmp_path):
+    # Made-up rows; the second batch repeats one of the first, with nulls, and brings one that differs in case.
+    first = [("a", "click", None, None, None, None, D0, None, D0 + 9), ("b", "click", "/x", None, None, None, None, 1, D0 + 9)]
+    second = [first[0], first[1], ("A", "click", None, None, None, None, D0, None, D0 + 9), ("c", None, None, None, None, None, D0, None, D0 + 99)]
+    log = str(tmp_path / "log")
+    land = ingest.DedupLander(log)
+    for number, batch in ((0, first * 2), (1, second), (1, second)):
+        land(_rows(spark, batch), number)
+    got = [tuple(r) for r in spark.read.parquet(log).select(*WEB_EVENT_SCHEMA.names).collect()]
+    assert sorted(map(str, got)) == sorted(map(str, {*first, *second}))

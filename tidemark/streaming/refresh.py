@@ -1,145 +1,149 @@
-"""Incremental stream refresh of the day tables.
-
-``DayRefresher`` is the ``foreachBatch`` sink of the event stream. It keeps
-each table as the sum of per-batch partial aggregates, so a trigger costs
-in proportion to its own rows and to the days it touches, never to the
-whole event log:
-
-1. the batch's rows are reduced to one partial row per table key (day,
-   day and hour, day and page, or day and funnel step): page views and the
-   sum and count of known dwell times;
-2. distinct users are counted exactly through a "seen" table of
-   (key, user) pairs: a pair is new when no other batch has written it,
-   and each partial row carries its number of new pairs;
-3. both are written under (day, batch) with dynamic partition overwrite,
-   so a replayed batch replaces its own output;
-4. the table rows of every touched day, late days included, are re-summed
-   from the partials of those days and their partitions replaced.
-
-Days the batch does not touch are neither read nor written, and no row is
-dropped for lateness: an event forty days late updates its own day.
+"""Result tables kept current from an event stream.
+
+``DayRefresher`` is the ``foreachBatch`` sink of the event stream. It works on whole
+days, so that an event forty days late updates its own day:
+
+1. a batch's rows are added up to a few small tables: hours and deepest funnel step
+   per user and day, page views and dwell times per hour, and the same per page and user;
+2. these are written under (day, batch) with dynamic partition overwrite, so a batch
+   that is run again after a restart replaces its own rows;
+3. the rows of every result table on the days that the batch touches are counted
+   from what all batches have stored for these days, and replaced.
+
+Distinct users are counted exactly. A trigger reads its own events and the stored rows
+of the days it touches, with ``horizon`` days around them for retention. Events of
+earlier batches are not read again, and other days are neither read nor written.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+import datetime as dt
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.functions.funnel import funnel_step, step_url
 from tidemark.functions.rates import floor_mean
-from tidemark.functions.time import usable_time, utc_day, utc_hour
+from tidemark.functions.time import utc_day, utc_hour
+from tidemark.operators.events import page_events, user_events
+from tidemark.operators.refresh import COLUMNS, TABLES, partition_column
+from tidemark.operators.retention import retention_of_days
 from tidemark.sources import store, versions
 from tidemark.sources.tables import ensure_checkpoint_dir
-from tidemark.streaming.sinks import BATCH_COL, KEPT_VERSIONS, write_batch
+from tidemark.streaming.sinks import KEPT_VERSIONS, batch_days, write_batch
+
+
+def _figures() -> list[Column]:
+    known = F.when(F.col("duration_ms") >= F.lit(0), F.col("duration_ms"))
+    return [F.count("*").alias("pv"), F.coalesce(F.sum(known), F.lit(0)).alias("dur_sum"), F.count(known).alias("dur_n")]
+
+
+def _visits(ev: DataFrame) -> DataFrame:
+    """Per user and day: a bitmap of the hours with events, and the deepest funnel step."""
+    hour = F.call_function("shiftleft", F.lit(1), utc_hour("ts_ms"))
+    return user_events(ev).groupBy(utc_day("ts_ms").alias("day"), "user_id").agg(
+        F.bit_or(hour).alias("hours"), F.max(funnel_step("page_url")).alias("depth")
+    )
 
 
-@dataclass(frozen=True)
-class Grain:
-    """How one result table is keyed and which rows and users it counts."""
+def _traffic(ev: DataFrame) -> DataFrame:
+    return user_events(ev).groupBy(utc_day("ts_ms").alias("day"), utc_hour("ts_ms").alias("hour")).agg(*_figures())
 
-    keys: tuple[str, ...]
-    needs: str  # column that must be non-null besides a usable time
-    users: str  # output name of the distinct-user count
-    columns: tuple[str, ...]
 
+def _pages(ev: DataFrame) -> DataFrame:
+    return page_events(ev).groupBy(utc_day("ts_ms").alias("day"), "page_url", "user_id").agg(*_figures())
 
-GRAINS: dict[str, Grain] = {
-    "daily_stats": Grain(("day",), "user_id", "uv", ("day", "pv", "uv", "avg_duration", "total_events")),
-    "hourly_stats": Grain(("day", "hour"), "user_id", "uv", ("day", "hour", "pv", "uv", "total_events")),
-    "page_stats": Grain(("day", "page_url"), "page_url", "unique_users", ("day", "page_url", "pv", "avg_duration", "unique_users")),
-    "funnel_stats": Grain(("day", "step"), "user_id", "users", ("day", "step", "url", "users")),
+
+#: What is stored of each batch, and the result tables that are counted from it.
+STORED = {
+    "visits": (_visits, {"daily_stats", "hourly_stats", "funnel_stats", "user_retention"}),
+    "traffic": (_traffic, {"daily_stats", "hourly_stats"}),
+    "pages": (_pages, {"page_stats"}),
 }
 
 
-def _keyed(batch: DataFrame, grain: Grain) -> DataFrame:
-    rows = batch.where(F.col(grain.needs).isNotNull() & usable_time("ts_ms"))
-    cols: list[Column] = [utc_day("ts_ms").alias("day")]
-    if "hour" in grain.keys:
-        cols.append(utc_hour("ts_ms").alias("hour"))
-    if "page_url" in grain.keys:
-        cols.append(F.col("page_url"))
-    if "step" in grain.keys:  # a page counts for its own step and all before it
-        deepest = funnel_step("page_url")
-        rows = rows.where(deepest.isNotNull())
-        cols.append(F.explode(F.sequence(F.lit(0), deepest)).alias("step"))
-    return rows.select(*cols, "user_id", "duration_ms")
+def _mean_duration() -> Column:
+    return floor_mean(F.sum("dur_sum"), F.sum("dur_n")).alias("avg_duration")
 
 
-def _read_days(spark, path: str, days: Sequence, batch_id: int | None = None) -> DataFrame | None:
-    """Rows of the given day folders of a (day, batch) table, without ``batch_id``'s own rows."""
-    present = [p for p in (f"{path}/day={d.isoformat()}" for d in days) if store.path_exists(spark, p)]
-    if not present:
-        return None
-    df = spark.read.option("basePath", path).parquet(*present)
-    if batch_id is not None:
-        df = df.where(F.col(BATCH_COL) != F.lit(int(batch_id)))
-    return df
+def _days_around(days: Iterable[str], before: int, after: int) -> list[str]:
+    """The given days, and as many days before and after each of them."""
+    numbers = {dt.date.fromisoformat(d).toordinal() + k for d in days for k in range(-before, after + 1)}
+    return [dt.date.fromordinal(n).isoformat() for n in sorted(numbers) if 1 <= n <= dt.date.max.toordinal()]
 
 
 class DayRefresher:
-    """``foreachBatch`` sink that folds each micro-batch into the chosen day tables."""
+    """``foreachBatch`` sink that folds each micro-batch into the chosen result tables."""
 
-    def __init__(self, warehouse: str, tables: Sequence[str] = ("daily_stats", "hourly_stats")):
-        unknown = set(tables) - set(GRAINS)
+    def __init__(self, warehouse: str, tables: Sequence[str] = ("daily_stats", "hourly_stats"), horizon: int = 7):
+        unknown = set(tables) - set(TABLES)
         if unknown:
             raise ValueError(f"unknown tables: {sorted(unknown)}")
         self.warehouse = warehouse
         self.tables = list(tables)
-
-    def _fold(self, batch: DataFrame, batch_id: int, name: str) -> None:
-        spark = batch.sparkSession
-        grain = GRAINS[name]
-        keys = list(grain.keys)
-        seen_path = f"{self.warehouse}/_state/{name}/seen"
-        parts_path = f"{self.warehouse}/_state/{name}/parts"
-        rows = _keyed(batch, grain).persist()
+        self.horizon = horizon
+
+    def _read(self, spark: SparkSession, name: str, days: Iterable[str]) -> DataFrame:
+        """What all batches have stored for the given days."""
+        path = f"{self.warehouse}/_state/{name}"
+        present = sorted(set(days).intersection(store.partition_values(spark, path, "day")))
+        return spark.read.option("basePath", path).parquet(*(f"{path}/day={d}" for d in present))
+
+    def _replace(self, rows: DataFrame, table: str, days: list[str]) -> None:
+        path = f"{self.warehouse}/{table}"
+        versions.replace(rows.select(*COLUMNS[table]), path, partition_column(table), days)
+        versions.remove_replaced(rows.sparkSession, path, KEPT_VERSIONS)
+
+    def _replace_day_tables(self, spark: SparkSession, days: list[str]) -> None:
+        visitors = self._read(spark, "visits", days).groupBy("day", "user_id").agg(F.bit_or("hours").alias("hours"), F.max("depth").alias("depth"))
+        # Users with the same hours and depth are counted together from here on.
+        alike = visitors.groupBy("day", "hours", "depth").agg(F.count("*").alias("users")).checkpoint()
+        users = F.sum("users").alias("users")
+        if "funnel_stats" in self.tables:
+            steps = alike.where("depth IS NOT NULL").select("day", F.explode(F.sequence(F.lit(0), "depth")).alias("step"), "users")
+            self._replace(steps.groupBy("day", "step").agg(users).withColumn("url", step_url("step")), "funnel_stats", days)
+        if not {"daily_stats", "hourly_stats"}.intersection(self.tables):
+            return
+        traffic = self._read(spark, "traffic", days)
+        total = [F.sum("pv").alias("pv"), F.sum("pv").alias("total_events"), _mean_duration()]
+        hours = alike.select("day", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour"), "hours", "users")
+        hours = hours.where(F.call_function("getbit", "hours", "hour") == 1)
+        for table, keys, active in (("daily_stats", ["day"], alike), ("hourly_stats", ["day", "hour"], hours)):
+            if table in self.tables:
+                rows = traffic.groupBy(*keys).agg(*total).join(active.groupBy(*keys).agg(users), keys)
+                self._replace(rows.withColumnRenamed("users", "uv"), table, days)
+
+    def _store(self, batch: DataFrame, batch_id: int) -> dict[str, list[str]]:
+        """Store what the chosen tables need of a batch; returns the days it touches."""
+        touched = {}
+        events = batch.select("user_id", "page_url", "ts_ms", "duration_ms").persist()
         try:
-            days = sorted(r[0] for r in rows.select("day").distinct().collect())
-            if not days:
-                return
-            pairs = rows.where(F.col("user_id").isNotNull()).select(*keys, "user_id").distinct()
-            earlier = _read_days(spark, seen_path, days, batch_id)
-            if earlier is not None:
-                pairs = pairs.join(earlier.select(*keys, "user_id"), [*keys, "user_id"], "left_anti")
-            pairs = pairs.checkpoint(eager=True)
-            write_batch(pairs, seen_path, batch_id, ["day"])
-            new_users = pairs.groupBy(*keys).agg(F.count(F.lit(1)).alias("new_users"))
-            known = F.when(F.col("duration_ms") >= F.lit(0), F.col("duration_ms"))
-            partial = (
-                rows.groupBy(*keys)
-                .agg(F.count(F.lit(1)).alias("pv"), F.sum(known).alias("dur_sum"), F.count(known).alias("dur_n"))
-                .join(new_users, keys, "left")
-                .select(*keys, "pv", "dur_sum", "dur_n", F.coalesce("new_users", F.lit(0)).alias("new_users"))
-            )
-            write_batch(partial, parts_path, batch_id, ["day"])
+            for name, (added_up, used_by) in STORED.items():
+                if used_by.intersection(self.tables):
+                    path = f"{self.warehouse}/_state/{name}"
+                    write_batch(added_up(events).hint("rebalance", "day"), path, batch_id, ["day"])
+                    touched[name] = batch_days(batch.sparkSession, path, batch_id)
         finally:
-            rows.unpersist()
-        all_parts = _read_days(spark, parts_path, days)
-        totals = all_parts.groupBy(*keys).agg(
-            F.sum("pv").alias("pv"), F.sum("dur_sum").alias("_s"), F.sum("dur_n").alias("_n"), F.sum("new_users").alias(grain.users)
-        )
-        out = totals.select(
-            *keys,
-            F.col("pv"),
-            F.col(grain.users),
-            floor_mean(F.coalesce("_s", F.lit(0)), F.col("_n")).alias("avg_duration"),
-            F.col("pv").alias("total_events"),
-            *([step_url("step").alias("url")] if "step" in keys else []),
-        ).select(*grain.columns)
-        versions.replace(out, f"{self.warehouse}/{name}", "day", [d.isoformat() for d in days])
-        versions.remove_replaced(spark, f"{self.warehouse}/{name}", KEPT_VERSIONS)
+            events.unpersist()
+        return touched
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            for name in self.tables:
-                self._fold(batch, batch_id, name)
-        finally:
-            batch.unpersist()
+        spark = batch.sparkSession
+        touched = self._store(batch, batch_id)
+        if days := touched.get("pages"):
+            pages = self._read(spark, "pages", days).groupBy("day", "page_url")
+            rows = pages.agg(F.sum("pv").alias("pv"), _mean_duration(), F.count_distinct("user_id").alias("unique_users"))
+            self._replace(rows, "page_stats", days)
+        if days := touched.get("visits"):
+            if {"daily_stats", "hourly_stats", "funnel_stats"}.intersection(self.tables):
+                self._replace_day_tables(spark, days)
+            if "user_retention" in self.tables:
+                base = _days_around(days, self.horizon, 0)
+                active = self._read(spark, "visits", _days_around(days, self.horizon, self.horizon))
+                rows = retention_of_days(active.select("user_id", F.unix_date("day").cast("long").alias("d")), self.horizon)
+                self._replace(rows.where(F.col("base_day").cast("string").isin(base)), "user_retention", base)
 
 
 def start_day_refresh(
@@ -148,8 +152,9 @@ def start_day_refresh(
     checkpoint: str,
     tables: Sequence[str] = ("daily_stats", "hourly_stats"),
     trigger: dict | None = None,
+    horizon: int = 7,
 ) -> StreamingQuery:
     """Start keeping ``tables`` current from an event stream; returns the running query."""
     ensure_checkpoint_dir(events.sparkSession)
-    writer = events.writeStream.foreachBatch(DayRefresher(warehouse, tables)).option("checkpointLocation", checkpoint)
+    writer = events.writeStream.foreachBatch(DayRefresher(warehouse, tables, horizon)).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"processingTime": "1 minute"})).queryName("day_refresh").start()
