@@ -1,146 +1,17 @@
-"""Daily and hourly figures and retention from one streaming state per user.
-
-The state of a user is the set of days with activity, each with a bitmap of its
-hours. It lives in the RocksDB state store, partitioned by user. A trigger sends each
-user's new hours there and gets back what they change: page views, users new to an
-hour or a day, and pairs of days on which the user was active. So distinct users
-and retention are counted exactly without reading earlier events or users again.
-
-Rows are added up per user and hour before they are sent to the state, so an account
-with a third of all rows sends a few hundred rows a task.
-
-Changes are stored per batch, and the tables of the days they touch are added up
-from them, late days included. A batch that is run again after a restart starts from
-the same state and replaces its own changes.
-"""
+"""Daily and hourly figures and retention, kept current from an event stream by one query."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
-
-from tidemark.functions.rates import floor_mean
-from tidemark.functions.time import HOUR_MS, floor_div
-from tidemark.operators.events import user_events
-from tidemark.operators.refresh import COLUMNS, partition_column
-from tidemark.sources import versions
-from tidemark.sources.tables import ensure_checkpoint_dir
-from tidemark.streaming.sinks import KEPT_VERSIONS, write_batch
-
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-
-_HOURS = "user_id string, hour long, pv long, dur_sum long, dur_n long"
-#: Changes by hour have ``hour``; changes by pair of days have ``active_day`` and their number of users in ``users``.
-_CHANGES = "day int, hour int, active_day int, pv long, dur_sum long, dur_n long, users long"
-
-
-def add_up_hours(events: DataFrame) -> DataFrame:
-    """One row per user and hour of each batch of rows: page views, and sum and count of known dwell times."""
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sums = pa.Table.from_batches([batch]).group_by(["user_id", "hour"]).aggregate(
-                [("hour", "count"), ("duration", "sum"), ("duration", "count")]
-            )
-            columns = [sums["user_id"], sums["hour"], sums["hour_count"], sums["duration_sum"].fill_null(0), sums["duration_count"]]
-            yield from pa.table(columns, names=["user_id", "hour", "pv", "dur_sum", "dur_n"]).to_batches()
-
-    known = F.when(F.col("duration_ms") >= 0, F.col("duration_ms"))
-    hours = user_events(events).select("user_id", floor_div(F.col("ts_ms"), HOUR_MS).alias("hour"), known.alias("duration"))
-    return hours.mapInArrow(add_up, _HOURS)
-
-
-def activity_changes(events: DataFrame, horizon: int) -> DataFrame:
-    """What each user's new events change (see ``_CHANGES``), as a stream."""
-
-    def follow(key: tuple, parts: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        new: dict[int, list[int]] = {}
-        for part in parts:
-            for hour, *figures in zip(part["hour"].tolist(), part["pv"].tolist(), part["dur_sum"].tolist(), part["dur_n"].tolist()):
-                sums = new.setdefault(hour, [0, 0, 0])
-                for k, figure in enumerate(figures):
-                    sums[k] += figure
-        active = dict(zip(*state.get)) if state.exists else {}
-        rows = []
-        for hour in sorted(new):
-            day, of_day = divmod(hour, 24)
-            if day not in active:
-                active[day] = 0
-                for distance in range(-horizon, horizon + 1):
-                    if day + distance in active:
-                        first = min(day, day + distance)
-                        rows.append((first, None, first + abs(distance), 0, 0, 0, 1))
-            seen = active[day] >> of_day & 1
-            active[day] |= 1 << of_day
-            rows.append((day, of_day, None, *new[hour], 1 - seen))
-        state.update((list(active), list(active.values())))
-        columns = ["day", "hour", "active_day", "pv", "dur_sum", "dur_n", "users"]
-        yield pd.DataFrame(rows, columns=columns).astype({"hour": "Int32", "active_day": "Int32"})
-
-    return (
-        add_up_hours(events)
-        .groupBy("user_id")
-        .applyInPandasWithState(follow, _CHANGES, "days array<int>, hours array<int>", "update", GroupStateTimeout.NoTimeout)
-    )
-
-
-class ActivityTables:
-    """``foreachBatch`` sink: stores a batch's changes and replaces the days they touch in the result tables."""
-
-    def __init__(self, warehouse: str):
-        self.warehouse = warehouse
-
-    def _stored(self, changes: DataFrame, batch_id: int, name: str, keys: list[str]) -> tuple[list[str], DataFrame]:
-        """Write changes added up by ``keys``; returns the days touched and the sums of all changes on them."""
-        spark, path = changes.sparkSession, f"{self.warehouse}/_changes/{name}"
-        figures = ["pv", "dur_sum", "dur_n", "users"]
-        sums = lambda rows: rows.groupBy(*keys).agg(*(F.sum(c).alias(c) for c in figures))
-        changes = sums(changes).checkpoint()
-        days = sorted(str(r[0]) for r in changes.select("day").distinct().collect())
-        if not days:
-            return days, changes
-        write_batch(changes.hint("rebalance", "day"), path, batch_id, ["day"])
-        parts = spark.read.option("basePath", path).parquet(*(f"{path}/day={d}" for d in days))
-        return days, sums(parts)
 
-    def _replace(self, rows: DataFrame, table: str, days: list[str]) -> None:
-        path = f"{self.warehouse}/{table}"
-        versions.replace(rows.select(*COLUMNS[table]), path, partition_column(table), days)
-        versions.remove_replaced(rows.sparkSession, path, KEPT_VERSIONS)
+from tidemark.streaming.refresh import start_day_refresh
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        date = lambda c: F.date_from_unix_date(c).alias(c)
-        changes = batch.select(date("day"), "hour", date("active_day"), "pv", "dur_sum", "dur_n", "users").checkpoint()
-        base_days, pairs = self._stored(changes.where("active_day IS NOT NULL"), batch_id, "pairs", ["day", "active_day"])
-        days, hours = self._stored(changes.where("hour IS NOT NULL"), batch_id, "hours", ["day", "hour"])
-        if not days:
-            return
-        self._replace(pairs.withColumnRenamed("day", "base_day"), "user_retention", base_days)
-        self._replace(hours.select("day", "hour", "pv", F.col("users").alias("uv"), F.col("pv").alias("total_events")), "hourly_stats", days)
-        visitors = versions.read(batch.sparkSession, f"{self.warehouse}/user_retention", days).where("base_day = active_day")
-        daily = hours.groupBy("day").agg(F.sum("pv").alias("pv"), floor_mean(F.sum("dur_sum"), F.sum("dur_n")).alias("avg_duration"))
-        daily = daily.join(visitors.select(F.col("base_day").alias("day"), F.col("users").alias("uv")), "day")
-        self._replace(daily.withColumn("total_events", F.col("pv")), "daily_stats", days)
+ACTIVITY_TABLES = ("daily_stats", "hourly_stats", "user_retention")
 
 
 def start_activity_tables(
     events: DataFrame, warehouse: str, checkpoint: str, horizon: int = 7, trigger: dict | None = None
 ) -> StreamingQuery:
     """Keep ``daily_stats``, ``hourly_stats`` and ``user_retention`` current from an event stream."""
-    spark: SparkSession = events.sparkSession
-    ensure_checkpoint_dir(spark)
-    writer = activity_changes(events, horizon).writeStream.outputMode("update").foreachBatch(ActivityTables(warehouse))
-    writer = writer.option("checkpointLocation", checkpoint).trigger(**(trigger or {"processingTime": "1 minute"}))
-    before = spark.conf.get(_PROVIDER)
-    spark.conf.set(_PROVIDER, _ROCKSDB)  # the query keeps the settings it starts with
-    try:
-        return writer.queryName("activity_tables").start()
-    finally:
-        spark.conf.set(_PROVIDER, before)
+    return start_day_refresh(events, warehouse, checkpoint, ACTIVITY_TABLES, trigger, horizon)
