@@ -1,9 +1,8 @@
 """The whole platform on a stream of posted requests.
 
-Two queries read the same requests, each with its own checkpoint. One lands accepted
-events in the log by event day, records rejections, and keeps the page and funnel
-tables. The other keeps the daily, hourly and retention tables from a state per user.
-Both replace what a repeated batch wrote, so a stop loses and doubles nothing.
+One query decodes each request once, lands accepted events in the log by event day,
+records rejections, and keeps all five result tables current. It replaces what a
+repeated batch wrote, so a stop loses and doubles nothing.
 """
 
 from __future__ import annotations
@@ -13,10 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.functions.funnel import DEFAULT_STEPS
-from tidemark.operators.refresh import read_result
-from tidemark.sources.payloads import decode_payloads
-from tidemark.streaming.activity import start_activity_tables
-from tidemark.streaming.ingest import accepted_events, start_payload_ingest
+from tidemark.operators.refresh import TABLES, read_result
+from tidemark.streaming.ingest import start_payload_ingest
 from tidemark.streaming.refresh import DayRefresher
 
 
@@ -24,10 +21,8 @@ def start_platform(
     payloads: DataFrame, warehouse: str, checkpoints: str, horizon: int = 7, trigger: dict | None = None
 ) -> list[StreamingQuery]:
     """Start ingest (``log`` and ``rejects`` in the warehouse) and all five result tables; returns the running queries."""
-    tables = DayRefresher(warehouse, ("page_stats", "funnel_stats"))
-    landing = start_payload_ingest(payloads, f"{warehouse}/log", f"{warehouse}/rejects", f"{checkpoints}/landing", trigger, tables)
-    events = accepted_events(decode_payloads(payloads))
-    return [landing, start_activity_tables(events, warehouse, f"{checkpoints}/activity", horizon, trigger)]
+    tables = DayRefresher(warehouse, TABLES, horizon)
+    return [start_payload_ingest(payloads, f"{warehouse}/log", f"{warehouse}/rejects", f"{checkpoints}/landing", trigger, tables)]
 
 
 def read_day_overview(spark: SparkSession, warehouse: str) -> DataFrame:
