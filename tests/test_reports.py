@@ -81,3 +81,11 @@ def test_stitched_log_keeps_all_other_rows(spark, data_root, tmp_path):
     assert Counter(rows_of(log.select(*rest))) == Counter(rows_of(events.select(*rest)))
     unchanged = log.where("stitching IS NULL OR stitching != 'matched'").select(*WEB_EVENT_FIELDS)
     assert not Counter(rows_of(unchanged)) - Counter(rows_of(events.select(*WEB_EVENT_FIELDS)))
+
+
+def test_local_times_are_worked_out_once(spark, tmp_path, monkeypatch):
+    row = ("u1", "click", "/home", None, None, None, 1_741_000_000_000, 5, 1_741_000_000_000)  # made up for the test
+    plans = []
+    monkeypatch.setattr(versions, "replace", lambda df, *args, **options: plans.append(df._jdf.queryExecution().toString()))
+    build_tables(spark.createDataFrame([row], WEB_EVENT_SCHEMA), str(tmp_path), tz="Asia/Kathmandu")
+    assert len(plans) == 5 and all("InMemoryTableScan" in plan for plan in plans)
