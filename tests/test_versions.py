@@ -56,3 +56,17 @@ def test_replace_merge_and_remove(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(versions, "_written_here", set())
     left = versions.remove_replaced(spark, path)
     assert len(left) == 1 and {f for f in (tmp_path / "pages" / "data").rglob("*.parquet")} == stored
+
+
+def test_days_of_wrong_clocks_share_a_folder(spark, tmp_path):
+    path, old = str(tmp_path / "log"), [dt.date(1950, 1, 1) + dt.timedelta(days=40 * k) for k in range(20)]
+    rows = [(d, "a", k) for k, d in enumerate([*old, *D])]
+    versions.replace(spark.createDataFrame(rows, SCHEMA), path, "day")
+    assert len(_files(spark, path)) == 1 + len(D)
+    versions.replace(spark.createDataFrame([(old[0], "b", 9)], SCHEMA), path, "day", [str(old[0]), str(old[1])])
+    expected = sorted([(old[0], "b", 9), *rows[2:]], key=str)
+    assert _rows(spark, path) == expected and _rows(spark, path, [str(old[0])]) == [(old[0], "b", 9)]
+    versions.rewrite_shared(spark, path)
+    versions.remove_replaced(spark, path)
+    assert _rows(spark, path) == expected
+    assert sum(1 for _ in (tmp_path / "log" / "data").rglob("*.parquet")) == 1 + len(D)

@@ -5,7 +5,7 @@ days, so that an event forty days late updates its own day:
 
 1. a batch's rows are added up to a few small tables: hours and deepest funnel step
    per user and day, page views and dwell times per hour, and the same per page and user;
-2. these are written under (day, batch) with dynamic partition overwrite, so a batch
+2. these are written under (month, batch), so that a batch makes few files. A batch
    that is run again after a restart replaces its own rows;
 3. the rows of every result table on the days that the batch touches are counted
    from what all batches have stored for these days, and replaced.
@@ -32,7 +32,7 @@ from tidemark.operators.refresh import COLUMNS, TABLES, partition_column
 from tidemark.operators.retention import retention_of_days
 from tidemark.sources import store, versions
 from tidemark.sources.tables import ensure_checkpoint_dir
-from tidemark.streaming.sinks import KEPT_VERSIONS, batch_days, write_batch
+from tidemark.streaming.sinks import BATCH_COL, KEPT_VERSIONS, write_batch
 
 
 def _figures() -> list[Column]:
@@ -56,6 +56,9 @@ def _pages(ev: DataFrame) -> DataFrame:
     return page_events(ev).groupBy(utc_day("ts_ms").alias("day"), "page_url", "user_id").agg(*_figures())
 
 
+OTHER = "other"
+#: Result tables with a few rows a day.
+SMALL = {"daily_stats", "hourly_stats", "funnel_stats", "user_retention"}
 #: What is stored of each batch, and the result tables that are counted from it.
 STORED = {
     "visits": (_visits, {"daily_stats", "hourly_stats", "funnel_stats", "user_retention"}),
@@ -68,6 +71,15 @@ def _mean_duration() -> Column:
     return floor_mean(F.sum("dur_sum"), F.sum("dur_n")).alias("avg_duration")
 
 
+def _month(day: Column) -> Column:
+    """The month under which a day's rows are stored; days of wrong clocks are stored together."""
+    return F.when(day.between(F.lit(versions.FIRST_DAY).cast("date"), F.lit(versions.LAST_DAY).cast("date")), F.date_format(day, "yyyy-MM")).otherwise(OTHER)
+
+
+def _months(days: Iterable[str]) -> set[str]:
+    return {d[:7] if versions.FIRST_DAY <= d <= versions.LAST_DAY else OTHER for d in days}
+
+
 def _days_around(days: Iterable[str], before: int, after: int) -> list[str]:
     """The given days, and as many days before and after each of them."""
     numbers = {dt.date.fromisoformat(d).toordinal() + k for d in days for k in range(-before, after + 1)}
@@ -87,48 +99,64 @@ class DayRefresher:
 
     def _read(self, spark: SparkSession, name: str, days: Iterable[str]) -> DataFrame:
         """What all batches have stored for the given days."""
-        path = f"{self.warehouse}/_state/{name}"
-        present = sorted(set(days).intersection(store.partition_values(spark, path, "day")))
-        return spark.read.option("basePath", path).parquet(*(f"{path}/day={d}" for d in present))
+        path, days = f"{self.warehouse}/_state/{name}", set(days)
+        months = sorted(_months(days).intersection(store.partition_values(spark, path, "month")))
+        stored = spark.read.option("basePath", path).parquet(*(f"{path}/month={m}" for m in months))
+        return stored.where(f"day IN ({', '.join(f"DATE'{d}'" for d in sorted(days))})")
 
     def _replace(self, rows: DataFrame, table: str, days: list[str]) -> None:
         path = f"{self.warehouse}/{table}"
-        versions.replace(rows.select(*COLUMNS[table]), path, partition_column(table), days)
+        versions.replace(rows.select(*COLUMNS[table]), path, partition_column(table), days, together=table in SMALL)
         versions.remove_replaced(rows.sparkSession, path, KEPT_VERSIONS)
 
     def _replace_day_tables(self, spark: SparkSession, days: list[str]) -> None:
         visitors = self._read(spark, "visits", days).groupBy("day", "user_id").agg(F.bit_or("hours").alias("hours"), F.max("depth").alias("depth"))
         # Users with the same hours and depth are counted together from here on.
-        alike = visitors.groupBy("day", "hours", "depth").agg(F.count("*").alias("users")).checkpoint()
+        alike = visitors.groupBy("day", "hours", "depth").agg(F.count("*").alias("users"))
         users = F.sum("users").alias("users")
         if "funnel_stats" in self.tables:
             steps = alike.where("depth IS NOT NULL").select("day", F.explode(F.sequence(F.lit(0), "depth")).alias("step"), "users")
             self._replace(steps.groupBy("day", "step").agg(users).withColumn("url", step_url("step")), "funnel_stats", days)
         if not {"daily_stats", "hourly_stats"}.intersection(self.tables):
             return
-        traffic = self._read(spark, "traffic", days)
+        # Hours and whole days (as hour -1) are counted in one go.
+        active = alike.select("day", F.explode(F.sequence(F.lit(-1), F.lit(23))).alias("hour"), "hours", "users")
+        active = active.where((F.col("hour") < 0) | (F.call_function("getbit", "hours", F.greatest("hour", F.lit(0))) == 1))
+        traffic = self._read(spark, "traffic", days).withColumn("hour", F.explode(F.array("hour", F.lit(-1))))
         total = [F.sum("pv").alias("pv"), F.sum("pv").alias("total_events"), _mean_duration()]
-        hours = alike.select("day", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour"), "hours", "users")
-        hours = hours.where(F.call_function("getbit", "hours", "hour") == 1)
-        for table, keys, active in (("daily_stats", ["day"], alike), ("hourly_stats", ["day", "hour"], hours)):
-            if table in self.tables:
-                rows = traffic.groupBy(*keys).agg(*total).join(active.groupBy(*keys).agg(users), keys)
-                self._replace(rows.withColumnRenamed("users", "uv"), table, days)
+        counted = traffic.groupBy("day", "hour").agg(*total).join(active.groupBy("day", "hour").agg(users.alias("uv")), ["day", "hour"]).persist()
+        try:
+            for table, rows in (("daily_stats", counted.where("hour < 0")), ("hourly_stats", counted.where("hour >= 0"))):
+                if table in self.tables:
+                    self._replace(rows, table, days)
+        finally:
+            counted.unpersist()
 
     def _store(self, batch: DataFrame, batch_id: int) -> dict[str, list[str]]:
         """Store what the chosen tables need of a batch; returns the days it touches."""
         touched = {}
+        spark = batch.sparkSession
         events = batch.select("user_id", "page_url", "ts_ms", "duration_ms").persist()
         try:
             for name, (added_up, used_by) in STORED.items():
                 if used_by.intersection(self.tables):
                     path = f"{self.warehouse}/_state/{name}"
-                    write_batch(added_up(events).hint("rebalance", "day"), path, batch_id, ["day"])
-                    touched[name] = batch_days(batch.sparkSession, path, batch_id)
+                    rows = added_up(events).withColumn("month", _month(F.col("day")))
+                    write_batch(rows.sortWithinPartitions("month", "day"), path, batch_id, ["month"])
+                    # Visits and traffic are counted from the same events.
+                    touched[name] = touched.get("visits") if name == "traffic" else self._stored_days(spark, path, batch_id)
         finally:
             events.unpersist()
         return touched
 
+    def _stored_days(self, spark: SparkSession, path: str, batch_id: int) -> list[str]:
+        """The days for which a batch has stored rows."""
+        months = [m for m in store.partition_values(spark, path, "month") if store.path_exists(spark, f"{path}/month={m}/{BATCH_COL}={batch_id}")]
+        if not months:
+            return []
+        rows = spark.read.schema("day date").parquet(*(f"{path}/month={m}/{BATCH_COL}={batch_id}" for m in months))
+        return sorted(r[0] for r in rows.select(F.col("day").cast("string")).distinct().collect())
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         touched = self._store(batch, batch_id)
@@ -143,7 +171,7 @@ class DayRefresher:
                 base = _days_around(days, self.horizon, 0)
                 active = self._read(spark, "visits", _days_around(days, self.horizon, self.horizon))
                 rows = retention_of_days(active.select("user_id", F.unix_date("day").cast("long").alias("d")), self.horizon)
-                self._replace(rows.where(F.col("base_day").cast("string").isin(base)), "user_retention", base)
+                self._replace(rows.where(f"base_day IN ({', '.join(f"DATE'{d}'" for d in base)})"), "user_retention", base)
 
 
 def start_day_refresh(
