@@ -88,3 +88,12 @@ def test_repeats_land_once_without_streaming_state(spark, tmp_path):
         land(_rows(spark, batch), number)
     got = [tuple(r) for r in spark.read.parquet(log).select(*WEB_EVENT_SCHEMA.names).collect()]
     assert sorted(map(str, got)) == sorted(map(str, {*first, *second}))
+
+
+def test_landed_requests_make_one_file_a_day(spark, tmp_path):
+    # Made-up requests of one day, spread over four tasks.
+    rows = [(i, "/api/logs/event", D0, f'{{"userId":"u{i}","timestamp":{D0 + i}}}') for i in range(40)]
+    requests = spark.createDataFrame(rows, "request_id long, endpoint string, received_ms long, body string").repartition(4)
+    ingest.PayloadLander(str(tmp_path / "log"), str(tmp_path / "rejects"))(requests, 0)
+    log = spark.read.parquet(str(tmp_path / "log"))
+    assert log.count() == 40 and len(log.inputFiles()) == 1

@@ -65,7 +65,7 @@ class PayloadLander:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         decoded = P.decode_payloads(batch).persist()
         try:
-            write_batch(accepted_events(decoded), self.log_path, batch_id, ["day"])
+            write_batch(accepted_events(decoded).hint("rebalance", "day"), self.log_path, batch_id, ["day"])
             write_batch(rejections(decoded), self.rejects_path, batch_id)
             if self.also is not None:
                 self.also(accepted_events(decoded), batch_id)
