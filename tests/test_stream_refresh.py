@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import tempfile
+import threading
 
 from tidemark.operators.refresh import TABLES, build_tables, read_result
 from tidemark.sources.tables import WEB_EVENT_SCHEMA
@@ -97,3 +98,18 @@ def test_landed_requests_make_one_file_a_day(spark, tmp_path):
     ingest.PayloadLander(str(tmp_path / "log"), str(tmp_path / "rejects"))(requests, 0)
     log = spark.read.parquet(str(tmp_path / "log"))
     assert log.count() == 40 and len(log.inputFiles()) == 1
+
+
+def test_tables_of_a_batch_are_replaced_side_by_side(spark, monkeypatch):
+    tables = ("daily_stats", "hourly_stats", "funnel_stats", "page_stats", "user_retention")
+    all_started, replace = threading.Barrier(len(tables), timeout=60), DayRefresher._replace
+
+    def wait_and_replace(self, rows, table, days):
+        all_started.wait()  # breaks if one table is written before the next is begun
+        replace(self, rows, table, days)
+
+    monkeypatch.setattr(DayRefresher, "_replace", wait_and_replace)
+    wh = tempfile.mkdtemp(prefix="refresh-")
+    # A made-up event.
+    DayRefresher(wh, tables)(_rows(spark, [("a", "page_view", "/cart", None, None, None, D0 + 1, 10, D0 + 2)]), 0)
+    assert [len(_table(spark, wh, name)) for name in tables] == [1, 1, 3, 1, 1]  # /cart is the third step

@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Iterable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,7 +33,7 @@ from tidemark.operators.refresh import COLUMNS, TABLES, partition_column
 from tidemark.operators.retention import retention_of_days
 from tidemark.sources import store, versions
 from tidemark.sources.tables import ensure_checkpoint_dir
-from tidemark.streaming.sinks import BATCH_COL, KEPT_VERSIONS, write_batch
+from tidemark.streaming.sinks import BATCH_COL, KEPT_VERSIONS, at_once, write_batch
 
 
 def _figures() -> list[Column]:
@@ -109,45 +110,51 @@ class DayRefresher:
         versions.replace(rows.select(*COLUMNS[table]), path, partition_column(table), days, together=table in SMALL)
         versions.remove_replaced(rows.sparkSession, path, KEPT_VERSIONS)
 
-    def _replace_day_tables(self, spark: SparkSession, days: list[str]) -> None:
-        visitors = self._read(spark, "visits", days).groupBy("day", "user_id").agg(F.bit_or("hours").alias("hours"), F.max("depth").alias("depth"))
-        # Users with the same hours and depth are counted together from here on.
-        alike = visitors.groupBy("day", "hours", "depth").agg(F.count("*").alias("users"))
-        users = F.sum("users").alias("users")
-        if "funnel_stats" in self.tables:
-            steps = alike.where("depth IS NOT NULL").select("day", F.explode(F.sequence(F.lit(0), "depth")).alias("step"), "users")
-            self._replace(steps.groupBy("day", "step").agg(users).withColumn("url", step_url("step")), "funnel_stats", days)
-        if not {"daily_stats", "hourly_stats"}.intersection(self.tables):
-            return
+    def _replace_funnel(self, alike: DataFrame, days: list[str]) -> None:
+        steps = alike.where("depth IS NOT NULL").select("day", F.explode(F.sequence(F.lit(0), "depth")).alias("step"), "users")
+        self._replace(steps.groupBy("day", "step").agg(F.sum("users").alias("users")).withColumn("url", step_url("step")), "funnel_stats", days)
+
+    def _replace_traffic(self, alike: DataFrame, days: list[str]) -> None:
         # Hours and whole days (as hour -1) are counted in one go.
         active = alike.select("day", F.explode(F.sequence(F.lit(-1), F.lit(23))).alias("hour"), "hours", "users")
         active = active.where((F.col("hour") < 0) | (F.call_function("getbit", "hours", F.greatest("hour", F.lit(0))) == 1))
-        traffic = self._read(spark, "traffic", days).withColumn("hour", F.explode(F.array("hour", F.lit(-1))))
+        traffic = self._read(alike.sparkSession, "traffic", days).withColumn("hour", F.explode(F.array("hour", F.lit(-1))))
         total = [F.sum("pv").alias("pv"), F.sum("pv").alias("total_events"), _mean_duration()]
-        counted = traffic.groupBy("day", "hour").agg(*total).join(active.groupBy("day", "hour").agg(users.alias("uv")), ["day", "hour"]).persist()
+        visitors = active.groupBy("day", "hour").agg(F.sum("users").alias("uv"))
+        counted = traffic.groupBy("day", "hour").agg(*total).join(visitors, ["day", "hour"]).persist()
+        parts = {"daily_stats": counted.where("hour < 0"), "hourly_stats": counted.where("hour >= 0")}
         try:
-            for table, rows in (("daily_stats", counted.where("hour < 0")), ("hourly_stats", counted.where("hour >= 0"))):
-                if table in self.tables:
-                    self._replace(rows, table, days)
+            at_once(alike.sparkSession, *(partial(self._replace, rows, table, days) for table, rows in parts.items() if table in self.tables))
         finally:
             counted.unpersist()
 
+    def _replace_retention(self, spark: SparkSession, days: list[str]) -> None:
+        base = _days_around(days, self.horizon, 0)
+        active = self._read(spark, "visits", _days_around(days, self.horizon, self.horizon))
+        rows = retention_of_days(active.select("user_id", F.unix_date("day").cast("long").alias("d")), self.horizon)
+        self._replace(rows.where(f"base_day IN ({', '.join(f"DATE'{d}'" for d in base)})"), "user_retention", base)
+
+    def _replace_pages(self, spark: SparkSession, days: list[str]) -> None:
+        pages = self._read(spark, "pages", days).groupBy("day", "page_url")
+        rows = pages.agg(F.sum("pv").alias("pv"), _mean_duration(), F.count_distinct("user_id").alias("unique_users"))
+        self._replace(rows, "page_stats", days)
+
     def _store(self, batch: DataFrame, batch_id: int) -> dict[str, list[str]]:
         """Store what the chosen tables need of a batch; returns the days it touches."""
-        touched = {}
-        spark = batch.sparkSession
         events = batch.select("user_id", "page_url", "ts_ms", "duration_ms").persist()
+
+        def store_part(name: str) -> list[str]:
+            path = f"{self.warehouse}/_state/{name}"
+            rows = STORED[name][0](events).withColumn("month", _month(F.col("day")))
+            write_batch(rows.sortWithinPartitions("month", "day"), path, batch_id, ["month"])
+            # Visits and traffic are counted from the same events.
+            return [] if name == "traffic" else self._stored_days(batch.sparkSession, path, batch_id)
+
+        names = [name for name, (_, used_by) in STORED.items() if used_by.intersection(self.tables)]
         try:
-            for name, (added_up, used_by) in STORED.items():
-                if used_by.intersection(self.tables):
-                    path = f"{self.warehouse}/_state/{name}"
-                    rows = added_up(events).withColumn("month", _month(F.col("day")))
-                    write_batch(rows.sortWithinPartitions("month", "day"), path, batch_id, ["month"])
-                    # Visits and traffic are counted from the same events.
-                    touched[name] = touched.get("visits") if name == "traffic" else self._stored_days(spark, path, batch_id)
+            return dict(zip(names, at_once(batch.sparkSession, *(partial(store_part, name) for name in names))))
         finally:
             events.unpersist()
-        return touched
 
     def _stored_days(self, spark: SparkSession, path: str, batch_id: int) -> list[str]:
         """The days for which a batch has stored rows."""
@@ -160,18 +167,20 @@ class DayRefresher:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         touched = self._store(batch, batch_id)
+        steps = []
         if days := touched.get("pages"):
-            pages = self._read(spark, "pages", days).groupBy("day", "page_url")
-            rows = pages.agg(F.sum("pv").alias("pv"), _mean_duration(), F.count_distinct("user_id").alias("unique_users"))
-            self._replace(rows, "page_stats", days)
+            steps.append(partial(self._replace_pages, spark, days))
         if days := touched.get("visits"):
-            if {"daily_stats", "hourly_stats", "funnel_stats"}.intersection(self.tables):
-                self._replace_day_tables(spark, days)
+            visitors = self._read(spark, "visits", days).groupBy("day", "user_id").agg(F.bit_or("hours").alias("hours"), F.max("depth").alias("depth"))
+            # Users with the same hours and depth are counted together from here on.
+            alike = visitors.groupBy("day", "hours", "depth").agg(F.count("*").alias("users"))
+            if "funnel_stats" in self.tables:
+                steps.append(partial(self._replace_funnel, alike, days))
+            if {"daily_stats", "hourly_stats"}.intersection(self.tables):
+                steps.append(partial(self._replace_traffic, alike, days))
             if "user_retention" in self.tables:
-                base = _days_around(days, self.horizon, 0)
-                active = self._read(spark, "visits", _days_around(days, self.horizon, self.horizon))
-                rows = retention_of_days(active.select("user_id", F.unix_date("day").cast("long").alias("d")), self.horizon)
-                self._replace(rows.where(f"base_day IN ({', '.join(f"DATE'{d}'" for d in base)})"), "user_retention", base)
+                steps.append(partial(self._replace_retention, spark, days))
+        at_once(spark, *steps)
 
 
 def start_day_refresh(

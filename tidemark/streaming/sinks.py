@@ -8,9 +8,12 @@ earlier output instead of adding to it.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BATCH_COL = "batch"
@@ -27,3 +30,16 @@ def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: Sequence[
         .partitionBy(*partition_by, BATCH_COL)
         .parquet(path)
     )
+
+
+def at_once(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Run steps that don't depend on each other side by side; returns their results in order.
+
+    A micro-batch writes several small tables, and planning a write takes longer than the
+    write itself. All steps end before an error of one of them is raised.
+    """
+    if len(steps) < 2:
+        return [step() for step in steps]
+    with ThreadPoolExecutor(len(steps)) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in started]
