@@ -113,3 +113,22 @@ def test_tables_of_a_batch_are_replaced_side_by_side(spark, monkeypatch):
     # A made-up event.
     DayRefresher(wh, tables)(_rows(spark, [("a", "page_view", "/cart", None, None, None, D0 + 1, 10, D0 + 2)]), 0)
     assert [len(_table(spark, wh, name)) for name in tables] == [1, 1, 3, 1, 1]  # /cart is the third step
+
+
+def test_quality_monitor_spreads_requests_before_decoding(spark, monkeypatch, capsys):
+    plans, count = [], ingest.quality_by_hour
+
+    def note_and_count(payloads):
+        payloads.explain(True)
+        plans.append(capsys.readouterr().out)
+        return count(payloads)
+
+    monkeypatch.setattr(ingest, "quality_by_hour", note_and_count)
+    run = tempfile.mkdtemp(prefix="quality-")
+    # Made-up requests in one file, which one task would read.
+    rows = spark.range(40).selectExpr("id AS request_id", "'batch' AS endpoint", "id AS received_ms", "'[]' AS body")
+    rows.coalesce(1).write.parquet(f"{run}/in/first")
+    requests = spark.readStream.schema(rows.schema).parquet(f"{run}/in/*")
+    ingest.start_quality_monitor(requests, f"{run}/quality", f"{run}/ckpt", {"availableNow": True}).awaitTermination()
+    assert "RepartitionByExpression [request_id" in plans[0]
+    assert [r["requests"] for r in ingest.versions.read(spark, f"{run}/quality").collect()] == [40]

@@ -150,10 +150,14 @@ class HourUpserter:
 
 
 def start_quality_monitor(payloads: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Keep the per-arrival-hour quality table current; state is one row per hour."""
+    """Keep the per-arrival-hour quality table current; state is one row per hour.
+
+    Bodies are long and slow to decode, and a landed file may hold all of a batch in one
+    row group. So requests are spread over all tasks before they are decoded.
+    """
     ensure_checkpoint_dir(payloads.sparkSession)
     writer = (
-        quality_by_hour(payloads)
+        quality_by_hour(payloads.repartition("request_id"))
         .writeStream.outputMode("update")
         .foreachBatch(HourUpserter(path))
         .option("checkpointLocation", checkpoint)
