@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.url import domain
+from tidemark.sources import store
+from tidemark.sources.tables import new_warehouse
 
 #: Columns whose rare values are blanked.
 GUARDED = ("event_type", "page_path", "referrer_site", "user_agent")
@@ -41,8 +43,17 @@ def shareable_log(ev: DataFrame, secret: str, min_users: int = 5) -> DataFrame:
         "ts_ms",
         "duration_ms",
     )
-    common = common_values(rows, min_users).checkpoint()
+    # Spark knows the size of a file before it plans, and so sends a short list of values to
+    # all tasks. Otherwise it would bring all rows with the same value to one task.
+    spark = ev.sparkSession
+    folder = new_warehouse(spark, "common-values")
+    common_values(rows, min_users).write.partitionBy("field").parquet(folder)
+    fields = store.partition_values(spark, folder, "field")
     for column in GUARDED:
-        shared = common.where(F.col("field") == column).select(F.col("value").alias(column), F.lit(True).alias("shared"))
+        if column not in fields:
+            rows = rows.withColumn(column, F.lit(None).cast("string"))
+            continue
+        common = spark.read.schema("value string").parquet(f"{folder}/field={column}")
+        shared = common.select(F.col("value").alias(column), F.lit(True).alias("shared"))
         rows = rows.join(shared, column, "left").withColumn(column, F.when(F.col("shared"), F.col(column))).drop("shared")
     return rows.select(*COLUMNS)
