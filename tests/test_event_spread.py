@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from tidemark.operators import events
 from tidemark.operators.sharing import shareable_log
 from tidemark.sources.tables import WEB_EVENT_SCHEMA
 
@@ -12,6 +13,13 @@ def _rows(spark):
     return spark.createDataFrame(rows * 2, WEB_EVENT_SCHEMA)
 
 
+def test_more_rows_are_compared_in_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(events, "ROWS_PER_TASK", 10, raising=False)
+    for found in (events.dedup_events(_rows(spark)),):
+        assert found.count() == 60
+        assert found.rdd.getNumPartitions() == 13
+
+
 def test_common_values_are_sent_to_the_rows(spark, capsys):
     shared = shareable_log(_rows(spark), "made up")
     shared.explain()
