@@ -15,7 +15,7 @@ def _rows(spark):
 
 def test_more_rows_are_compared_in_more_tasks(spark, monkeypatch):
     monkeypatch.setattr(events, "ROWS_PER_TASK", 10, raising=False)
-    for found in (events.dedup_events(_rows(spark)),):
+    for found in (events.dedup_events(_rows(spark)), events.duplicate_events(_rows(spark))):
         assert found.count() == 60
         assert found.rdd.getNumPartitions() == 13
 
