@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from tidemark.operators import events
+from tidemark.operators import events, sessions
 from tidemark.operators.sharing import shareable_log
 from tidemark.sources.tables import WEB_EVENT_SCHEMA
 
@@ -26,3 +26,14 @@ def test_common_values_are_sent_to_the_rows(spark, capsys):
     plan = capsys.readouterr().out
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
     assert {(r["event_type"], r["referrer_site"]) for r in shared.collect()} == {("view", None)}
+
+
+def test_more_page_views_are_ordered_in_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(sessions, "ROWS_PER_TASK", 10, raising=False)
+    rows = _rows(spark).select("user_id", "ts_ms", "page_url")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with tables too large to broadcast
+    try:
+        found = [sessions._views(rows, sessions.GAP_MS)]
+        assert [(f.count(), f.rdd.getNumPartitions()) for f in found] == [(60, 13)]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
