@@ -33,7 +33,7 @@ def test_more_page_views_are_ordered_in_more_tasks(spark, monkeypatch):
     rows = _rows(spark).select("user_id", "ts_ms", "page_url")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with tables too large to broadcast
     try:
-        found = [sessions._views(rows, sessions.GAP_MS)]
-        assert [(f.count(), f.rdd.getNumPartitions()) for f in found] == [(60, 13)]
+        found = [sessions._views(rows, sessions.GAP_MS), sessions.session_transitions(rows)]
+        assert [(f.count(), f.rdd.getNumPartitions()) for f in found] == [(60, 13), (60, 13)]
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
