@@ -32,8 +32,9 @@ from tidemark.operators.events import page_events, user_events
 from tidemark.operators.refresh import COLUMNS, TABLES, partition_column
 from tidemark.operators.retention import retention_of_days
 from tidemark.sources import store, versions
+from tidemark.sources.store import at_once
 from tidemark.sources.tables import ensure_checkpoint_dir
-from tidemark.streaming.sinks import BATCH_COL, KEPT_VERSIONS, at_once, write_batch
+from tidemark.streaming.sinks import BATCH_COL, KEPT_VERSIONS, write_batch
 
 
 def _figures() -> list[Column]:
